@@ -140,7 +140,6 @@ def flag_shortages(monthly: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
         "INCOME_DROP": F.col("cash_revenue") < F.col("avg_3m_revenue") * F.lit(rules.income_drop_ratio),
     }
     flag = None
-    severity = None
     default = None
     for r in rules.shortage_rules:
         cond = conditions.get(r.flag)
@@ -150,12 +149,11 @@ def flag_shortages(monthly: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
         cond = F.coalesce(cond, F.lit(False))
         flag = F.when(cond, F.lit(r.flag)) if flag is None else flag.when(cond, F.lit(r.flag))
     flag = flag.otherwise(F.lit(default.flag))
-    for r in rules.shortage_rules:
-        cond = F.col("shortage_flag") == r.flag
-        severity = F.when(cond, F.lit(r.severity)) if severity is None else severity.when(cond, F.lit(r.severity))
+    # Severity is a lookup of the flag, so the flag expression is referenced once.
+    severities = F.create_map(*[x for r in rules.shortage_rules for x in (F.lit(r.flag), F.lit(r.severity))])
     return (
         monthly.withColumn("shortage_flag", flag)
-        .withColumn("shortage_severity", severity.cast("int"))
+        .withColumn("shortage_severity", severities[F.col("shortage_flag")].cast("int"))
         .withColumn("needs_ai_suggestion", F.col("shortage_severity") > 0)
     )
 

@@ -8,10 +8,13 @@ table (the clean and modelled layers) live in ``plans.warehouse``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from brewbooks.config import DEFAULT_RULES, Rules
-from brewbooks.operators import clean, dimensions, facts, monthly, reports
-from brewbooks.sources import load_export
+from brewbooks.config import CARD, DEFAULT_RULES, MAIN, SECONDARY, Rules
+from brewbooks.operators import accounts, clean, dimensions, facts, monthly, percentiles, quality, reports, trends
+from brewbooks.operators import payroll as payroll_ops
+from brewbooks.operators import sales as sales_ops
+from brewbooks.sources import export_path, load_export, read_export
 
 
 # --- clean tables -------------------------------------------------------------------------------
@@ -152,3 +155,157 @@ def shortage_detection(spark: SparkSession, exports_dir: str, rules: Rules = DEF
 
 def business_kpi_summary(spark: SparkSession, exports_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return reports.business_kpi_summary(fact_monthly_summary(spark, exports_dir, rules), monthly_pos_revenue(spark, exports_dir, rules))
+
+
+# --- account, sales, payroll and trend analytics -------------------------------------------------
+
+
+
+def daily_account_balance(spark: SparkSession, exports_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    return accounts.daily_account_balance(fact_transactions(spark, exports_dir, rules))
+
+
+def account_monthly_activity(spark: SparkSession, exports_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    return accounts.account_monthly_activity(fact_transactions(spark, exports_dir, rules))
+
+
+def monthly_category_totals(spark: SparkSession, exports_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    return accounts.monthly_category_totals(fact_transactions(spark, exports_dir, rules))
+
+
+def vendor_spend_ranking(spark: SparkSession, exports_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    card = facts.fact_transactions(facts.card_lines(clean_card(spark, exports_dir, rules), rules), rules)
+    return accounts.vendor_spend_ranking(card, rules)
+
+
+def sale_lines(spark: SparkSession, exports_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    return sales_ops.sale_lines(clean_till(spark, exports_dir, rules), rules)
+
+
+def top_products_by_month(spark: SparkSession, exports_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    return sales_ops.top_products_by_month(sale_lines(spark, exports_dir, rules))
+
+
+def product_price_history(spark: SparkSession, exports_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    return sales_ops.product_price_history(clean_till(spark, exports_dir, rules))
+
+
+def sales_by_weekday_hour(spark: SparkSession, exports_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    return sales_ops.sales_by_weekday_hour(sale_lines(spark, exports_dir, rules))
+
+
+def weekend_weekday_sales(spark: SparkSession, exports_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    return sales_ops.weekend_weekday_sales(sale_lines(spark, exports_dir, rules))
+
+
+def store_monthly_sales(spark: SparkSession, exports_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    return sales_ops.store_monthly_sales(sale_lines(spark, exports_dir, rules))
+
+
+def daily_sales_summary(spark: SparkSession, exports_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    return sales_ops.daily_sales_summary(clean_till(spark, exports_dir, rules))
+
+
+def category_revenue_share(spark: SparkSession, exports_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    return sales_ops.category_revenue_share(sale_lines(spark, exports_dir, rules))
+
+
+def employee_pay_summary(spark: SparkSession, exports_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    return payroll_ops.employee_pay_summary(clean_payroll(spark, exports_dir, rules))
+
+
+def role_monthly_payroll(spark: SparkSession, exports_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    return payroll_ops.role_monthly_payroll(clean_payroll(spark, exports_dir, rules))
+
+
+def cumulative_cash_flow(spark: SparkSession, exports_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    return trends.cumulative_cash_flow(fact_monthly_summary(spark, exports_dir, rules))
+
+
+def shortage_streaks(spark: SparkSession, exports_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    return trends.shortage_streaks(fact_monthly_summary(spark, exports_dir, rules))
+
+
+def bank_till_revenue_gap(spark: SparkSession, exports_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    return trends.bank_till_revenue_gap(monthly_checking_totals(spark, exports_dir, rules), monthly_pos_revenue(spark, exports_dir, rules))
+
+
+def quarterly_expense_breakdown(spark: SparkSession, exports_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    return trends.quarterly_expense_breakdown(fact_monthly_summary(spark, exports_dir, rules))
+
+
+def till_line_value_percentiles(spark: SparkSession, exports_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    return percentiles.till_line_value_percentiles(clean_till(spark, exports_dir, rules))
+
+
+def ledger_amount_percentiles(spark: SparkSession, exports_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    return percentiles.ledger_amount_percentiles(fact_transactions(spark, exports_dir, rules))
+
+
+# --- data quality --------------------------------------------------------------------------------
+
+DEDUP_KEYS = {
+    "bank_main": ("transaction_id", None),
+    "bank_secondary": ("transaction_id", None),
+    "card_account": ("transaction_id", None),
+    "till_lines": ("transaction_id", None),
+    "payroll_runs": ("employee_id", "pay_date"),
+}
+
+
+def raw_duplicate_keys(spark: SparkSession, exports_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    out = None
+    for name, (id_col, date_col) in DEDUP_KEYS.items():
+        part = quality.duplicate_keys(read_export(spark, export_path(exports_dir, name), name), name, id_col, date_col)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def quarantine_ledger_rows(spark: SparkSession, exports_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    parts = [
+        quality.quarantine_ledger(load_export(spark, exports_dir, "bank_main"), MAIN, rules),
+        quality.quarantine_ledger(load_export(spark, exports_dir, "bank_secondary"), SECONDARY, rules),
+        quality.quarantine_ledger(load_export(spark, exports_dir, "card_account"), CARD, rules),
+    ]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def quarantine_till_rows(spark: SparkSession, exports_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    return quality.quarantine_till(load_export(spark, exports_dir, "till_lines"))
+
+
+def ledger_balance_breaks(spark: SparkSession, exports_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    return quality.ledger_balance_breaks(ledger_lines(spark, exports_dir, rules))
+
+
+def late_posted_lines(spark: SparkSession, exports_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    def dated(df: DataFrame, source: str, date_col: str) -> DataFrame:
+        return df.select(F.lit(source).alias("source_name"), "transaction_id", F.col(date_col).alias("date"))
+
+    rows = (
+        dated(clean_main(spark, exports_dir, rules), MAIN, "date")
+        .unionByName(dated(clean_secondary(spark, exports_dir, rules), SECONDARY, "date"))
+        .unionByName(dated(clean_card(spark, exports_dir, rules), CARD, "date"))
+        .unionByName(dated(clean_till(spark, exports_dir, rules), "Till", "transaction_date"))
+    )
+    return quality.late_posted_lines(rows)
+
+
+def unmapped_card_vendors(spark: SparkSession, exports_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    return quality.unmapped_card_vendors(clean_card(spark, exports_dir, rules), rules)
+
+
+def unlisted_ledger_categories(spark: SparkSession, exports_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    return quality.unlisted_ledger_categories(fact_transactions(spark, exports_dir, rules), rules)
+
+
+def product_attribute_conflicts(spark: SparkSession, exports_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    return quality.product_attribute_conflicts(clean_till(spark, exports_dir, rules))
+
+
+def employee_attribute_conflicts(spark: SparkSession, exports_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    return quality.employee_attribute_conflicts(clean_payroll(spark, exports_dir, rules))
+
+
+def same_day_pay_collisions(spark: SparkSession, exports_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    return quality.same_day_pay_collisions(load_export(spark, exports_dir, "payroll_runs"))
