@@ -119,7 +119,7 @@ FROM (
 EMPLOYEE_PAY_SUMMARY_SQL = with_ctes(CLEAN_PAYROLL) + f"""
 SELECT employee_id, count(*) AS payments, {msum('amount')} AS total_paid, min(pay_date) AS first_pay_date,
        max(pay_date) AS last_pay_date, count(DISTINCT {mk_sql('pay_date')}) AS months_paid, count(DISTINCT role) AS roles,
-       arg_max(role, pay_date) AS latest_role
+       arg_max_null(role, pay_date) AS latest_role
 FROM clean_payroll WHERE employee_id IS NOT NULL GROUP BY 1
 """
 
