@@ -175,3 +175,14 @@ FROM (
   FROM summary WHERE month_key IS NOT NULL GROUP BY 1, 2
 ) q
 """
+
+STREAM_TILL_HOURLY_REVENUE_SQL = with_ctes(CLEAN_TILL) + f"""
+SELECT transaction_date, hour, store_id, count(*) AS lines, CAST(sum(transaction_qty) AS BIGINT) AS units,
+       CAST({_REV} AS DECIMAL(18,2)) AS revenue
+FROM clean_till WHERE transaction_date IS NOT NULL AND hour IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+STREAM_DAILY_CASH_TOTALS_SQL = with_ctes(*_TX) + f"""
+SELECT account_name, date, count(*) AS lines, CAST({_IN} AS DECIMAL(18,2)) AS money_in, CAST({_OUT} AS DECIMAL(18,2)) AS money_out
+FROM fact_transactions WHERE date IS NOT NULL GROUP BY 1, 2
+"""

@@ -21,3 +21,8 @@ MONTHLY_CASH_FLOW_SQL = (
     + "SELECT * FROM cash_flow"
 )
 FACT_MONTHLY_SUMMARY_SQL = with_ctes(*SUMMARY_CTES) + f"SELECT {SUMMARY_COLUMNS} FROM summary ORDER BY month_key NULLS FIRST"
+
+STREAM_SHORTAGE_ALERTS_SQL = (
+    with_ctes(*SUMMARY_CTES)
+    + "SELECT month_key, shortage_flag, shortage_severity, net_cash_flow, month_end_balance FROM summary WHERE needs_ai_suggestion"
+)
