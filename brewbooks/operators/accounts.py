@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 from brewbooks.config import CARD, DEFAULT_RULES, Rules
 from brewbooks.functions import last_value_by, money_sum, month_key, pct
 
-_ZERO = F.lit(0).cast("decimal(18,2)")
+def _zero():
+    return F.lit(0).cast("decimal(18,2)")
 
 
 def money_in() -> Column:
-    return F.coalesce(money_sum(F.when(F.col("signed_amount") > 0, F.col("signed_amount"))), _ZERO)
+    return F.coalesce(money_sum(F.when(F.col("signed_amount") > 0, F.col("signed_amount"))), _zero())
 
 
 def money_out() -> Column:
-    return F.coalesce(money_sum(F.when(F.col("signed_amount") < 0, -F.col("signed_amount"))), _ZERO)
+    return F.coalesce(money_sum(F.when(F.col("signed_amount") < 0, -F.col("signed_amount"))), _zero())
 
 
 def daily_account_balance(transactions: DataFrame) -> DataFrame:
@@ -45,7 +46,7 @@ def account_monthly_activity(transactions: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("lines"),
             money_in().alias("money_in"),
             money_out().alias("money_out"),
-            F.coalesce(money_sum("signed_amount"), _ZERO).alias("net_flow"),
+            F.coalesce(money_sum("signed_amount"), _zero()).alias("net_flow"),
             last_value_by("balance", ["date", "transaction_id"]).alias("closing_balance"),
         )
     )

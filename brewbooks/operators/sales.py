@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from brewbooks.config import DEFAULT_RULES, Rules
 from brewbooks.functions import date_key, mean, money_sum, month_key, pct, round_ratio
 
-_ZERO = F.lit(0).cast("decimal(18,2)")
+def _zero():
+    return F.lit(0).cast("decimal(18,2)")
 
 
 def sale_lines(sales: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -27,7 +28,7 @@ def sale_lines(sales: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 
 def _revenue():
-    return F.coalesce(money_sum("revenue"), _ZERO)
+    return F.coalesce(money_sum("revenue"), _zero())
 
 
 def top_products_by_month(lines: DataFrame, top: int = 5) -> DataFrame:
