@@ -113,17 +113,19 @@ def trailing_baselines(monthly: DataFrame, months: int = 3) -> DataFrame:
     """
     order = month_order()
     frame = order.rowsBetween(-months, -1)
-
-    def trailing_mean(c: str) -> Column:
-        return round_ratio(F.sum(c).over(frame), F.count(c).over(frame), 2)
-
-    return monthly.select(
+    sources = {"avg_3m_revenue": "cash_revenue", "avg_3m_expenses": "total_expenses", "avg_3m_balance": "month_end_balance"}
+    # Window sums and counts are computed once as columns, then rounded in a plain projection.
+    framed = monthly.select(
         "*",
-        trailing_mean("cash_revenue").alias("avg_3m_revenue"),
-        trailing_mean("total_expenses").alias("avg_3m_expenses"),
-        trailing_mean("month_end_balance").alias("avg_3m_balance"),
+        *[F.sum(c).over(frame).alias(f"_sum_{c}") for c in sources.values()],
+        *[F.count(c).over(frame).alias(f"_n_{c}") for c in sources.values()],
         F.row_number().over(order).alias("month_number"),
     )
+    return framed.select(
+        *monthly.columns,
+        *[round_ratio(F.col(f"_sum_{c}"), F.col(f"_n_{c}"), 2).alias(name) for name, c in sources.items()],
+        "month_number",
+    )
 
 
 def flag_shortages(monthly: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
