@@ -146,7 +146,8 @@ def payroll_analysis(spark: SparkSession, exports_dir: str, rules: Rules = DEFAU
 
 
 def sales_product_performance(spark: SparkSession, exports_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    return reports.sales_product_performance(fact_sales(spark, exports_dir, rules), rules)
+    # Sale lines equal the sale fact without its product key, which this report does not use.
+    return reports.sales_product_performance(sales_ops.sale_lines(clean_till(spark, exports_dir, rules), rules), rules)
 
 
 def shortage_detection(spark: SparkSession, exports_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
