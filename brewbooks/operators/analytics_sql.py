@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for account, sales, payroll and trend analytics; see ``sql_parts``."""
+"""Independent DuckDB SQL stating the results of account, sales, payroll and trend analytics; see ``sql_parts``."""
 
 from brewbooks.operators.reports_sql import POS_MONTHS, SALE_LINES
 from brewbooks.operators.sql_parts import (

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the cleaning jobs; see ``sql_parts``."""
+"""Independent DuckDB SQL stating the results of the cleaning jobs; see ``sql_parts``."""
 
 from brewbooks.operators.sql_parts import CLEAN_CARD, CLEAN_MAIN, CLEAN_PAYROLL, CLEAN_SECONDARY, CLEAN_TILL, with_ctes
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for dimensions and facts; see ``sql_parts``."""
+"""Independent DuckDB SQL stating the results of dimensions and facts; see ``sql_parts``."""
 
 from brewbooks.operators.reports_sql import EMPLOYEE_KEYS, FACT_PAYROLL, POS_MONTHS
 from brewbooks.operators.sql_parts import (

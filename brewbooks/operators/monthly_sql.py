@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the monthly cash model; see ``sql_parts``."""
+"""Independent DuckDB SQL stating the results of the monthly cash model; see ``sql_parts``."""
 
 from brewbooks.operators.sql_parts import (
     CASH_FLOW,

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the data-quality checks; see ``sql_parts``."""
+"""Independent DuckDB SQL stating the results of the data-quality checks; see ``sql_parts``."""
 
 from brewbooks.operators.sql_parts import (
     CLEAN_CARD,

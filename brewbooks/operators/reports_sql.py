@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the ten reports; see ``sql_parts``."""
+"""Independent DuckDB SQL stating the results of the ten reports; see ``sql_parts``."""
 
 from brewbooks.operators.sql_parts import (
     CLEAN_CARD,

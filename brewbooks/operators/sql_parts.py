@@ -1,6 +1,6 @@
-"""Building blocks of the reference SQL that states, in plain DuckDB SQL, what each job returns.
+"""Building blocks of the independent SQL that states, in plain DuckDB SQL, what each job returns.
 
-The reference SQL reads the raw exports registered as views under their own names and recomputes a
+The SQL reads the raw exports registered as views under their own names and recomputes a
 job's result from scratch with a different engine, so tests can compare both row for row. Rounding
 uses the same exact integer rule as the Spark jobs.
 """

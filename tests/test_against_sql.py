@@ -1,4 +1,4 @@
-"""Every job equals its reference SQL (DuckDB over the raw exports), row for row."""
+"""Every job equals its independent SQL (DuckDB over the raw exports), row for row."""
 
 import os
 
@@ -74,18 +74,18 @@ ODD_CASES = (
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, small_dir, name):
+def test_job_matches_sql(spark, small_dir, name):
     job, sql = CASES[name]
     assert diff(job(spark, small_dir), small_dir, sql) == ""
 
 
 @pytest.mark.parametrize("name", ODD_CASES)
-def test_job_matches_reference_sql_on_odd_rows(spark, data_root, name):
+def test_job_matches_sql_on_odd_rows(spark, data_root, name):
     odd = os.path.join(data_root, "odd")
     job, sql = CASES[name]
     assert diff(job(spark, odd), odd, sql) == ""
 
 
-def test_stored_clean_table_matches_reference_sql(spark, small_dir):
+def test_stored_clean_table_matches_sql(spark, small_dir):
     stored = warehouse.clean_main_ledger(spark, small_dir)
     assert diff(stored, small_dir, clean_sql.CLEAN_MAIN_LEDGER_SQL) == ""
