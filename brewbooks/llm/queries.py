@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from brewbooks.llm.exact_topk import exact_top_k
 from brewbooks.llm.shingle_join import near_duplicate_classes
+from brewbooks.llm.vector_dedup import near_duplicate_vectors
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -14,3 +16,13 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def shingle_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Documents with their class of near copies: at least 80% of five-word shingles in common."""
     return near_duplicate_classes(_table(spark, folder, "documents"))
+
+
+def vector_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings with their group of near copies of one label: a cosine of 0.98 or more."""
+    return near_duplicate_vectors(_table(spark, folder, "embeddings"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best matches among all embeddings for every hundredth one."""
+    return exact_top_k(_table(spark, folder, "embeddings"), "vec_id % 100 = 0")
