@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from brewbooks.llm import byte_bpe
 from brewbooks.llm.exact_topk import exact_top_k
 from brewbooks.llm.shingle_join import near_duplicate_classes
+from brewbooks.llm.token_store import read_token_store, write_token_store
 from brewbooks.llm.vector_dedup import near_duplicate_vectors
 
 
@@ -13,6 +18,10 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def _tokenizer(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def shingle_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Documents with their class of near copies: at least 80% of five-word shingles in common."""
     return near_duplicate_classes(_table(spark, folder, "documents"))
@@ -26,3 +35,30 @@ def vector_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best matches among all embeddings for every hundredth one."""
     return exact_top_k(_table(spark, folder, "embeddings"), "vec_id % 100 = 0")
+
+
+def encoded_documents(documents: DataFrame) -> DataFrame:
+    """Checksums of every text's token ids and of what they decode to."""
+    ranks = _tokenizer("byte_bpe_multi_50k.tiktoken")
+    return (
+        documents.select("doc_id", byte_bpe.encode(F.col("text"), ranks).alias("ids"))
+        .select("doc_id", "ids", byte_bpe.decode(F.col("ids"), ranks).alias("decoded"))
+        .select(
+            "doc_id",
+            (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+            F.sha2("ids", 256).alias("ids_sha256"),
+            F.sha2("decoded", 256).alias("decoded_sha256"),
+        )
+    )
+
+
+def token_checksums(spark: SparkSession, folder: str) -> DataFrame:
+    return encoded_documents(_table(spark, folder, "documents"))
+
+
+def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document's token ids lie in the written binary files, with their checksum."""
+    store = write_token_store(_table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json"))
+    return read_token_store(*store).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
+    )
