@@ -16,7 +16,7 @@ def open_new(folder: str, kind: str):
     name = f"part-{task.partitionId():06d}-{task.taskAttemptId()}.{kind}"
     system, path = fs.FileSystem.from_uri(folder)
     system.create_dir(path, recursive=True)
-    return system.open_output_stream(f"{path}/{name}"), name
+    return system.open_output_stream(f"{path}/{name}", compression=None), name
 
 
 def open_file(folder: str, name: str):

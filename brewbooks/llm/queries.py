@@ -13,6 +13,8 @@ from brewbooks.llm.shingle_join import near_duplicate_classes
 from brewbooks.llm.token_store import read_token_store, write_token_store
 from brewbooks.llm.vector_dedup import near_duplicate_vectors
 
+from brewbooks.llm.warc import read_archives, write_archives
+
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -62,3 +64,8 @@ def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return read_token_store(*store).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
     )
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """What the written web archives say of every page."""
+    return read_archives(*write_archives(_table(spark, folder, "pages")), payloads=False).drop("payload", "url")
