@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brewbooks.llm import byte_bpe
+from brewbooks.llm.chat_format import format_chats, learned_text, read_turns
+from brewbooks.llm.curriculum_mix import mix
 from brewbooks.llm.exact_topk import exact_top_k
 from brewbooks.llm.shingle_join import near_duplicate_classes
 from brewbooks.llm.token_store import read_token_store, write_token_store
@@ -69,3 +71,26 @@ def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """What the written web archives say of every page."""
     return read_archives(*write_archives(_table(spark, folder, "pages")), payloads=False).drop("payload", "url")
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document a weighted mix of all sources takes, in training order."""
+    mixed = mix(_table(spark, folder, "documents").select("doc_id", "source", "text"))
+    return mixed.select(
+        "doc.doc_id", "size", "source_size", "target", "taken", F.try_element_at("positions", F.lit(1)).alias("position")
+    ).orderBy(F.asc_nulls_last("position"))
+
+
+def chat_checksums(turns: DataFrame) -> DataFrame:
+    """What formatted chats hold when they are read back: their turns and the text under the loss mask."""
+    chats = format_chats(turns).withColumn("turns", read_turns(F.col("formatted")))
+    told = F.array_join(F.transform("turns", lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n"))), "")
+    return chats.withColumn("learned", learned_text(F.col("segments"))).select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(told, 256).alias("turns_sha256"),
+        F.length("learned").cast("long").alias("loss_chars"),
+        F.sha2("learned", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+        "in_order",
+    )
