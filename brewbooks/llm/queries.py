@@ -12,6 +12,7 @@ from brewbooks.llm.chat_format import format_chats, learned_text, read_turns
 from brewbooks.llm.curriculum_mix import mix
 from brewbooks.llm.exact_topk import exact_top_k
 from brewbooks.llm.shingle_join import near_duplicate_classes
+from brewbooks.llm.site_tree import extract_main_text
 from brewbooks.llm.token_store import read_token_store, write_token_store
 from brewbooks.llm.vector_dedup import near_duplicate_vectors
 
@@ -94,3 +95,9 @@ def chat_checksums(turns: DataFrame) -> DataFrame:
         F.length("formatted").cast("long").alias("formatted_chars"),
         "in_order",
     )
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every web page."""
+    texts = extract_main_text(_table(spark, folder, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
