@@ -14,6 +14,7 @@ from brewbooks.llm.exact_topk import exact_top_k
 from brewbooks.llm.shingle_join import near_duplicate_classes
 from brewbooks.llm.site_tree import extract_main_text
 from brewbooks.llm.token_store import read_token_store, write_token_store
+from brewbooks.llm.toxicity import CompressionDistance, fit_on_labels, toxicity
 from brewbooks.llm.vector_dedup import near_duplicate_vectors
 
 from brewbooks.llm.warc import read_archives, write_archives
@@ -43,7 +44,7 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def encoded_documents(documents: DataFrame) -> DataFrame:
-    """Checksums of every text's token ids and of what they decode to."""
+    """Every text's token ids, with checksums of them and of what they decode to."""
     ranks = _tokenizer("byte_bpe_multi_50k.tiktoken")
     return (
         documents.select("doc_id", byte_bpe.encode(F.col("text"), ranks).alias("ids"))
@@ -53,12 +54,13 @@ def encoded_documents(documents: DataFrame) -> DataFrame:
             (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
             F.sha2("ids", 256).alias("ids_sha256"),
             F.sha2("decoded", 256).alias("decoded_sha256"),
+            "ids",
         )
     )
 
 
 def token_checksums(spark: SparkSession, folder: str) -> DataFrame:
-    return encoded_documents(_table(spark, folder, "documents"))
+    return encoded_documents(_table(spark, folder, "documents")).drop("ids")
 
 
 def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,3 +103,19 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The article of every web page."""
     texts = extract_main_text(_table(spark, folder, "pages"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+#: A fifth of all documents, whose labels are never learned from.
+_HELD_OUT = "crc32(CAST(doc_id AS string)) % 5 = 0"
+
+
+def toxicity_model(spark: SparkSession, documents: DataFrame, folder: str) -> CompressionDistance:
+    return fit_on_labels(documents, _table(spark, folder, "labels"), f"NOT {_HELD_OUT}")
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity score of every document; its label is predicted from a score of 0.5."""
+    documents = _table(spark, folder, "documents")
+    scores = documents.select("doc_id", toxicity(F.col("text"), toxicity_model(spark, documents, folder)).alias("score"))
+    held_out = F.coalesce(F.expr(_HELD_OUT), F.lit(False))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", F.expr("int(score >= 0.5)").alias("predicted"))
