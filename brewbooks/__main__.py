@@ -20,17 +20,22 @@ def main() -> None:
     refresh = sub.add_parser("refresh", help="rebuild every table and publish the report views")
     refresh.add_argument("exports_dir")
     refresh.add_argument("--warehouse", default=None, help="table root (default: the session's warehouse folder)")
+    refresh.add_argument("--format", default="parquet", choices=["parquet", "csv"], help="format of the exports")
     run = sub.add_parser("run", help="print one job's rows")
     run.add_argument("job")
     run.add_argument("exports_dir")
-    run.add_argument("--rows", type=int, default=50)
+    run.add_argument("--rows", type=int, default=50, help="print no more than this many rows")
     args = parser.parse_args()
 
     spark = SparkSession.builder.appName("brewbooks").getOrCreate()
     if args.command == "refresh":
-        warehouse.refresh_warehouse(spark, args.exports_dir, Warehouse(spark, args.warehouse)).show(50, truncate=False)
+        warehouse.refresh_warehouse(spark, args.exports_dir, Warehouse(spark, args.warehouse), fmt=args.format).show(50, truncate=False)
     else:
-        getattr(jobs, args.job)(spark, args.exports_dir).show(args.rows, truncate=False)
+        job = getattr(jobs, args.job)(spark, args.exports_dir)
+        shown = job.limit(args.rows + 1).collect()
+        spark.createDataFrame(shown[: args.rows], job.schema).show(args.rows, truncate=False)
+        if len(shown) > args.rows:
+            print("There are more rows; print them with --rows.")
 
 
 if __name__ == "__main__":

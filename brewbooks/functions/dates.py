@@ -16,8 +16,14 @@ from pyspark.sql import functions as F
 # with one- or two-digit month and day and a four-digit year.
 DATE_FORMATS: tuple[str, ...] = ("yyyy-MM-dd", "M/d/yyyy")
 
+# The exact shape of each format's text: the parser alone would take signs and extra zeros.
+DATE_SHAPES = {
+    "yyyy-MM-dd": r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z",
+    "M/d/yyyy": r"\A[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z",
+}
+
 # A clock time is H:mm:ss or HH:mm:ss; the ranges are checked separately.
-CLOCK_PATTERN = r"^([0-9]{1,2}):([0-9]{2}):([0-9]{2})$"
+CLOCK_PATTERN = r"\A([0-9]{1,2}):([0-9]{2}):([0-9]{2})\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -31,7 +37,7 @@ def parse_date(c: Column | str, formats: Sequence[str] = DATE_FORMATS) -> Column
     days such as 2/30, so no value can stop a job.
     """
     col = _col(c)
-    return F.coalesce(*[F.try_to_date(col, fmt) for fmt in formats])
+    return F.coalesce(*[F.when(col.rlike(DATE_SHAPES[fmt]), F.try_to_date(col, fmt)) for fmt in formats])
 
 
 def month_key(d: Column | str) -> Column:

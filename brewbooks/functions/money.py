@@ -24,13 +24,13 @@ def _col(c: Column | str) -> Column:
 
 
 def to_money(c: Column | str) -> Column:
-    """Cast to ``decimal(18,2)``, rounding half up to cents."""
-    return _col(c).cast(MONEY)
+    """Cast to ``decimal(18,2)``, rounding half up to cents; null for NaN and for what doesn't fit."""
+    return _col(c).try_cast(MONEY)
 
 
 def to_price(c: Column | str) -> Column:
-    """Cast to ``decimal(18,4)``."""
-    return _col(c).cast(PRICE)
+    """Cast to ``decimal(18,4)``; null for NaN and for what doesn't fit."""
+    return _col(c).try_cast(PRICE)
 
 
 def money_sum(c: Column | str) -> Column:

@@ -118,13 +118,16 @@ def fact_sales(sales: DataFrame, product_keys: DataFrame, rules: Rules = DEFAULT
 
 
 def fact_payroll(payroll: DataFrame, employee_keys: DataFrame) -> DataFrame:
-    """Pay total and payment count per month, employee id, key, name, role and pay type."""
-    return (
-        payroll.withColumn("month_key", month_key("pay_date"))
-        .join(employee_keys, "employee_id", "left")
-        .groupBy("month_key", "employee_id", "employee_key", "employee_name", "role", "type")
-        .agg(money_sum("amount").alias("total_paid"), F.count(F.lit(1)).alias("num_payments"))
-    )
+    """Monthly pay with each employee's key, which is null for a null id."""
+    keys = employee_keys.withColumnRenamed("employee_id", "_id")
+    columns = ["month_key", "employee_id", "employee_key", "employee_name", "role", "type", "total_paid", "num_payments"]
+    return monthly_pay(payroll).join(keys, F.col("employee_id") == F.col("_id"), "left").select(columns)
+
+
+def monthly_pay(payroll: DataFrame) -> DataFrame:
+    """Pay total and payment count per month, employee id, name, role and pay type."""
+    months = payroll.groupBy(month_key("pay_date").alias("month_key"), "employee_id", "employee_name", "role", "type")
+    return months.agg(money_sum("amount").alias("total_paid"), F.count(F.lit(1)).alias("num_payments"))
 
 
 def monthly_pos_revenue(sales: DataFrame) -> DataFrame:

@@ -13,20 +13,6 @@ from brewbooks.config import CARD, DEFAULT_RULES, Rules
 from brewbooks.functions import mean, money_sum, month_key, pct, pct_change, round_money, round_ratio
 from brewbooks.operators.monthly import month_order
 
-REPORT_NAMES = (
-    "monthly_financial_overview",
-    "quarterly_performance",
-    "yoy_comparison",
-    "cash_runway",
-    "expense_breakdown",
-    "credit_card_vendor_spend",
-    "payroll_analysis",
-    "sales_product_performance",
-    "shortage_detection",
-    "business_kpi_summary",
-)
-
-
 def runway(balance: str = "month_end_balance", expenses: str = "avg_3m_expenses") -> Column:
     """Months of cover: balance over trailing mean expenses, one decimal; null unless the mean is positive."""
     return F.when(F.col(expenses) > 0, round_ratio(balance, expenses, 1))

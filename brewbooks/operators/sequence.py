@@ -1,38 +1,34 @@
 """Ordered scans by id that stay parallel when one group (an account, a source) holds most rows.
 
-Ids are cut into at most ``max_ranges`` ranges of equal width. Each (group, range) is scanned by a
-window in its own task; what a range needs from earlier ranges (the last row, the running maximum)
-comes from a table with one row per (group, range), which is small by construction and broadcast.
+Ids are cut into ranges of a fixed width. Ids are unique within a group, so no range holds more rows
+than its width, however the ids lie, and the ranges need no look at the data. Each (group, range) is
+scanned by a window of its own; what a range needs from earlier ranges (the last row, the running
+maximum) comes from a table with one row per (group, range).
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_RANGE = 2_000_000
-MAX_RANGES = 4096
+IDS_PER_RANGE = 1_000_000
 
 
-def with_id_range(df: DataFrame, id_col: str, rows_per_range: int = ROWS_PER_RANGE, max_ranges: int = MAX_RANGES) -> DataFrame:
-    """Add ``_range``: the id's range number. One small aggregate job measures the ids first."""
-    stats = df.agg(F.min(id_col).alias("lo"), F.max(id_col).alias("hi"), F.count(id_col).alias("n")).first()
-    if stats is None or stats["n"] <= rows_per_range or stats["lo"] is None:
-        return df.withColumn("_range", F.lit(0).cast("long"))
-    ranges = min(max_ranges, math.ceil(stats["n"] / rows_per_range))
-    width = max(1, math.ceil((stats["hi"] - stats["lo"] + 1) / ranges))
-    return df.withColumn("_range", F.floor((F.col(id_col) - F.lit(stats["lo"])) / F.lit(width)).cast("long"))
+def with_id_range(df: DataFrame, id_col: str, width: int = IDS_PER_RANGE) -> DataFrame:
+    """Add ``_range``: the number of the id's range. Smaller ids never have a greater number."""
+    return df.withColumn("_range", F.expr(f"`{id_col}` div {width}"))
 
 
-def with_previous(df: DataFrame, groups: Sequence[str], id_col: str, values: Sequence[str], prefix: str = "previous_") -> DataFrame:
+def with_previous(
+    df: DataFrame, groups: Sequence[str], id_col: str, values: Sequence[str], prefix: str = "previous_", width: int = IDS_PER_RANGE
+) -> DataFrame:
     """Add ``prefix + c`` for the id and each value: the row with the next smaller id in its group.
 
     Rows must have non-null, unique ids within a group.
     """
-    ranged = with_id_range(df, id_col)
+    ranged = with_id_range(df, id_col, width)
     keys = [*groups, "_range"]
     w = Window.partitionBy(*keys).orderBy(id_col)
     cols = [id_col, *values]
@@ -41,18 +37,17 @@ def with_previous(df: DataFrame, groups: Sequence[str], id_col: str, values: Seq
     carry = tails.select(
         *keys, F.lag("_last").over(Window.partitionBy(*groups).orderBy("_range")).alias("_carry")
     )
-    joined = local.join(F.broadcast(carry), keys, "left")
+    joined = local.join(carry, keys, "left")
     first_in_range = F.col(f"_lag_{id_col}").isNull()
-    out = joined.select(
+    return joined.select(
         *df.columns,
         *[F.when(first_in_range, F.col(f"_carry.{c}")).otherwise(F.col(f"_lag_{c}")).alias(prefix + c) for c in cols],
     )
-    return out
 
 
-def with_prior_max(df: DataFrame, groups: Sequence[str], id_col: str, value: str, out: str) -> DataFrame:
+def with_prior_max(df: DataFrame, groups: Sequence[str], id_col: str, value: str, out: str, width: int = IDS_PER_RANGE) -> DataFrame:
     """Add ``out``: the greatest ``value`` among rows of the group with a smaller id (nulls ignored)."""
-    ranged = with_id_range(df, id_col)
+    ranged = with_id_range(df, id_col, width)
     keys = [*groups, "_range"]
     before = Window.partitionBy(*keys).orderBy(id_col).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("_local", F.max(value).over(before))
@@ -63,5 +58,5 @@ def with_prior_max(df: DataFrame, groups: Sequence[str], id_col: str, value: str
         .over(Window.partitionBy(*groups).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))
         .alias("_carry"),
     )
-    joined = local.join(F.broadcast(carry), keys, "left")
+    joined = local.join(carry, keys, "left")
     return joined.select(*df.columns, F.greatest(F.col("_local"), F.col("_carry")).alias(out))

@@ -16,7 +16,6 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,6 +23,7 @@ from pyspark.sql import types as T
 from brewbooks.config import DEFAULT_RULES, Rules
 from brewbooks.functions import keep_first, month_key
 from brewbooks.operators import clean, monthly
+from brewbooks.sources.tables import matching_paths
 
 
 class BatchStore:
@@ -46,10 +46,9 @@ class BatchStore:
 
     def merged(self) -> set[str]:
         """Ids of the batches merged so far."""
-        try:
-            return {r["batch_id"] for r in self.spark.read.parquet(self.log_path).select("batch_id").collect()}
-        except AnalysisException:
+        if not matching_paths(self.spark, self.log_path):
             return set()
+        return {r["batch_id"] for r in self.spark.read.parquet(self.log_path).select("batch_id").collect()}
 
     def append(self, batch_id: str, rows: DataFrame, log: bool = True) -> None:
         """Merge one batch of typed rows. Rewriting the same batch id replaces only that batch's part.
@@ -63,11 +62,10 @@ class BatchStore:
 
     def rows(self) -> DataFrame:
         """Every stored row of every merged batch (a key may appear in several batches)."""
-        try:
-            df = self.spark.read.schema(self.schema).option("basePath", self.parts_path).parquet(self.parts_path)
-            return df.select(*self.schema.fieldNames())
-        except AnalysisException:
+        if not matching_paths(self.spark, self.parts_path):
             return self.spark.createDataFrame([], self.schema)
+        df = self.spark.read.schema(self.schema).option("basePath", self.parts_path).parquet(self.parts_path)
+        return df.select(*self.schema.fieldNames())
 
     def table(self) -> DataFrame:
         """The current content: the first row per key over all batches."""
@@ -163,10 +161,9 @@ class MonthlySummaryStore:
 
     def processed(self) -> set[str]:
         """Ids of the batches fully applied so far."""
-        try:
-            return {r["batch_id"] for r in self.spark.read.parquet(self.log_path).collect()}
-        except AnalysisException:
+        if not matching_paths(self.spark, self.log_path):
             return set()
+        return {r["batch_id"] for r in self.spark.read.parquet(self.log_path).collect()}
 
     def _typed(self, source: str, raw: DataFrame) -> DataFrame:
         if source == "payroll_runs":
@@ -209,9 +206,9 @@ class MonthlySummaryStore:
 
     def _read_measures(self, source: str, template: DataFrame) -> DataFrame:
         schema = T.StructType([f for f in template.schema.fields if f.name != "month_key"] + [T.StructField("present", T.BooleanType())] + [T.StructField("month_key", T.StringType())])
-        try:
+        if matching_paths(self.spark, self.measures_path(source)):
             df = self.spark.read.schema(schema).parquet(self.measures_path(source))
-        except AnalysisException:
+        else:
             df = self.spark.createDataFrame([], schema)
         return df.filter("present").drop("present")
 

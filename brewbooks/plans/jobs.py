@@ -57,11 +57,11 @@ def audit_unparsed_dates(spark: SparkSession, exports_dir: str, rules: Rules = D
 # --- dimensions and facts ------------------------------------------------------------------------
 
 def dim_employee(spark: SparkSession, exports_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    return dimensions.dim_employee(clean_payroll(spark, exports_dir, rules), rules)
+    return dimensions.dim_employee(clean_payroll(spark, exports_dir, rules))
 
 
 def dim_product(spark: SparkSession, exports_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    return dimensions.dim_product(clean_till(spark, exports_dir, rules), rules)
+    return dimensions.dim_product(clean_till(spark, exports_dir, rules))
 
 
 def ledger_lines(spark: SparkSession, exports_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -76,12 +76,12 @@ def fact_transactions(spark: SparkSession, exports_dir: str, rules: Rules = DEFA
 
 def fact_sales(spark: SparkSession, exports_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     sales = clean_till(spark, exports_dir, rules)
-    return facts.fact_sales(sales, dimensions.product_keys(sales, rules), rules)
+    return facts.fact_sales(sales, dimensions.product_keys(sales), rules)
 
 
 def fact_payroll(spark: SparkSession, exports_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     payroll = clean_payroll(spark, exports_dir, rules)
-    return facts.fact_payroll(payroll, dimensions.employee_keys(payroll, rules))
+    return facts.fact_payroll(payroll, dimensions.employee_keys(payroll))
 
 
 def monthly_pos_revenue(spark: SparkSession, exports_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -142,7 +142,8 @@ def credit_card_vendor_spend(spark: SparkSession, exports_dir: str, rules: Rules
 
 
 def payroll_analysis(spark: SparkSession, exports_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    return reports.payroll_analysis(fact_payroll(spark, exports_dir, rules), fact_monthly_summary(spark, exports_dir, rules))
+    pay = facts.monthly_pay(clean_payroll(spark, exports_dir, rules))
+    return reports.payroll_analysis(pay, fact_monthly_summary(spark, exports_dir, rules))
 
 
 def sales_product_performance(spark: SparkSession, exports_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brewbooks.config import DEFAULT_RULES, Rules
-from brewbooks.operators import clean, dimensions, facts, monthly, reports
+from brewbooks.operators import clean, dimensions, facts, monthly
 from brewbooks.plans import jobs
+from brewbooks.plans.views import report_views
 from brewbooks.sources import EXPORTS, Warehouse, export_path, read_export, typed_export
 
 SOURCES = tuple(EXPORTS)
-DATE_COLUMNS = {name: spec.date_column for name, spec in EXPORTS.items()}
 FACT_TABLES = ("fact_transactions", "fact_monthly_summary", "fact_sales", "fact_payroll")
 MODELLED_TABLES = (
     "dim_date", "dim_accounts", "dim_categories", "dim_employee", "dim_product",
@@ -57,7 +57,7 @@ def ingest_raw_exports(
     raws = {name: read_export(spark, export_path(exports_dir, name, fmt), name, fmt) for name in SOURCES}
     rows = []
     for name, raw in raws.items():
-        rows.append((name, wh.write(raw, "raw", name, allow_schema_change=True).count()))
+        rows.append((name, wh.write(raw, "raw", name).count()))
     return _counts(spark, rows, "table_name string, row_count bigint")
 
 
@@ -82,55 +82,41 @@ def build_modelled_layer(spark: SparkSession, wh: Warehouse, rules: Rules = DEFA
     store(dimensions.dim_date(spark, rules.calendar_start, rules.calendar_end), "dim_date")
     store(dimensions.dim_accounts(spark, rules), "dim_accounts")
     store(dimensions.dim_categories(spark, rules), "dim_categories")
-    dim_employee = store(dimensions.dim_employee(payroll, rules), "dim_employee")
-    dim_product = store(dimensions.dim_product(till, rules), "dim_product")
+    dim_employee = store(dimensions.dim_employee(payroll), "dim_employee")
+    dim_product = store(dimensions.dim_product(till), "dim_product")
 
     store(facts.fact_transactions(facts.consolidate_ledgers(main, secondary, card, rules), rules), "fact_transactions")
     store(monthly.fact_monthly_summary(main, card, payroll, rules), "fact_monthly_summary")
-    product_keys = _key_pairs(dim_product, "product_id", "product_key", counts["dim_product"], rules)
+    product_keys = _key_pairs(dim_product, "product_id", "product_key")
     store(facts.fact_sales(till, product_keys, rules), "fact_sales")
-    employee_keys = _key_pairs(dim_employee, "employee_id", "employee_key", counts["dim_employee"], rules)
+    employee_keys = _key_pairs(dim_employee, "employee_id", "employee_key")
     store(facts.fact_payroll(payroll, employee_keys), "fact_payroll")
     return [("modelled", t, counts[t]) for t in MODELLED_TABLES]
 
 
-def _key_pairs(dim: DataFrame, id_col: str, key_col: str, dim_rows: int, rules: Rules) -> DataFrame:
-    """Distinct (id, key) pairs of a stored dimension; broadcast when the counted dimension is small."""
-    pairs = dim.select(id_col, key_col).distinct()
-    return F.broadcast(pairs) if dim_rows <= rules.broadcast_row_limit else pairs
-
-
-def report_frames(wh: Warehouse, rules: Rules = DEFAULT_RULES) -> dict[str, DataFrame]:
-    """The ten reports as DataFrames over the stored modelled tables."""
-    summary = wh.read("modelled", "fact_monthly_summary")
-    sales = wh.read("modelled", "fact_sales")
-    pos_months = sales.groupBy("month_key").agg(F.sum("revenue").cast("decimal(18,2)").alias("pos_gross_revenue"))
-    return {
-        "monthly_financial_overview": reports.monthly_financial_overview(summary),
-        "quarterly_performance": reports.quarterly_performance(summary),
-        "yoy_comparison": reports.yoy_comparison(summary),
-        "cash_runway": reports.cash_runway(summary),
-        "expense_breakdown": reports.expense_breakdown(summary),
-        "credit_card_vendor_spend": reports.credit_card_vendor_spend(wh.read("modelled", "fact_transactions"), rules),
-        "payroll_analysis": reports.payroll_analysis(wh.read("modelled", "fact_payroll"), summary),
-        "sales_product_performance": reports.sales_product_performance(sales, rules),
-        "shortage_detection": reports.shortage_detection(summary, rules),
-        "business_kpi_summary": reports.business_kpi_summary(summary, pos_months),
-    }
-
-
-def publish_views(spark: SparkSession, wh: Warehouse, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Create or replace the ``vw_`` report views; one row per view with the rows it returns now.
-
-    Views are session views over the stored tables: reading one reruns its report on whatever
-    the modelled tables hold at that moment.
+def _key_pairs(dim: DataFrame, id_col: str, key_col: str) -> DataFrame:
+    """Distinct (id, key) pairs of a stored dimension."""
+    return dim.select(id_col, key_col).distinct()
+
+
+def publish_views(spark: SparkSession, wh: Warehouse, rules: Rules = DEFAULT_RULES) -> list[str]:
+    """Create or replace the ten ``vw_`` report views beside the modelled tables; returns their names.
+
+    They are catalog views over table names, so they show what the tables hold whenever they are read.
+    This session can also read them by their plain names.
     """
-    rows = []
-    for name, frame in report_frames(wh, rules).items():
-        view = f"vw_{name}"
-        frame.createOrReplaceTempView(view)
-        rows.append((view, spark.table(view).count()))
-    return _counts(spark, rows, "view_name string, row_count bigint")
+    database = wh.database("modelled")
+    texts = report_views(database, rules)
+    for name, text in texts.items():
+        spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {text}")
+        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS SELECT * FROM {database}.{name}")
+    return list(texts)
+
+
+def view_counts(spark: SparkSession, wh: Warehouse, views: list[str]) -> DataFrame:
+    """One row per view with the rows that reading it returns now."""
+    counts = [(view, spark.table(f"{wh.database('modelled')}.{view}").count()) for view in views]
+    return _counts(spark, counts, "view_name string, row_count bigint")
 
 
 def refresh_warehouse(
@@ -150,11 +136,13 @@ def refresh_warehouse(
     return _counts(spark, rows, "layer string, table_name string, row_count bigint")
 
 
-def publish_report_views(spark: SparkSession, exports_dir: str, warehouse: Warehouse | None = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def publish_report_views(
+    spark: SparkSession, exports_dir: str, warehouse: Warehouse | None = None, rules: Rules = DEFAULT_RULES, fmt: str = "parquet"
+) -> DataFrame:
     """Build the modelled tables from the exports, then publish the ten report views."""
     wh = _warehouse(spark, warehouse)
-    refresh_warehouse(spark, exports_dir, wh, rules)
-    return publish_views(spark, wh, rules)
+    refresh_warehouse(spark, exports_dir, wh, rules, fmt)
+    return view_counts(spark, wh, publish_views(spark, wh, rules))
 
 
 # --- single-table jobs that store their result ---------------------------------------------------

@@ -124,7 +124,8 @@ def read_export(spark: SparkSession, path: str, name: str, fmt: str = "parquet")
     """
     reader = spark.read
     if fmt == "csv":
-        df = reader.option("header", True).option("inferSchema", False).csv(path)
+        # texts may hold quotes and line breaks; an empty field is null, a quoted one an empty text
+        df = reader.csv(path, header=True, inferSchema=False, multiLine=True, quote='"', escape='"', enforceSchema=False)
     else:
         df = reader.format(fmt).load(path)
     missing = [c for c in REQUIRED[name] if c not in df.columns]

@@ -1,14 +1,18 @@
-"""The layered table store: raw, clean and modelled tables as Parquet at known locations.
-
-Each table lives at ``{root}/{prefix}_{layer}/{table}`` and is registered in the session catalog
-as an external table ``{prefix}_{layer}.{table}``, so a new session (or a rerun after a failure)
-finds and replaces the same files. A write replaces the whole table; by default it refuses to
-change a stored table's schema.
+"""The layered table store: raw, clean and modelled tables as Parquet, named in the catalog.
+
+Every write goes to a new folder ``{root}/{prefix}_{layer}.db/{table}/run-<time>-<id>``; only when it is
+complete does the catalog table ``{prefix}_{layer}.{table}`` move there. So readers never see half a
+table, a reader that has begun keeps the files it began with, and two runs at once don't disturb each
+other: the last to finish wins. A session whose catalog doesn't know a table yet finds its newest
+complete folder; one that has read a table before sees another session's write after ``REFRESH TABLE``.
+Earlier folders are kept; delete those that no reader uses any more.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -19,6 +23,13 @@ class SchemaChangeError(ValueError):
     """A write would change the schema of a stored table that must keep it."""
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Existing paths that match a glob pattern, in order; empty if there are none."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(s.getPath().toString() for s in found or [])
+
+
 class Warehouse:
     """Catalog databases and storage locations for one deployment of the jobs."""
 
@@ -41,33 +52,43 @@ class Warehouse:
         for layer in layers:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database(layer)}")
 
+    def newest_run(self, layer: str, table: str) -> str | None:
+        """The folder of the last complete write, or None when nothing is stored yet."""
+        done = matching_paths(self.spark, f"{self.location(layer, table)}/run-*/_SUCCESS")
+        return done[-1].rpartition("/")[0] if done else None
+
     def stored_schema(self, layer: str, table: str) -> T.StructType | None:
-        """Schema of the stored files, or None when nothing is stored yet."""
-        try:
-            return self.spark.read.format(self.fmt).load(self.location(layer, table)).schema
-        except AnalysisException:
-            return None
+        run = self.newest_run(layer, table)
+        return self.spark.read.format(self.fmt).load(run).schema if run else None
 
     def read(self, layer: str, table: str) -> DataFrame:
-        return self.spark.table(self.table_name(layer, table))
+        name = self.table_name(layer, table)
+        if not self.spark.catalog.tableExists(name) and (run := self.newest_run(layer, table)):
+            self.create_databases((layer,))
+            self.spark.catalog.createTable(name, path=run, source=self.fmt)
+        return self.spark.table(name)
 
     def write(self, df: DataFrame, layer: str, table: str, allow_schema_change: bool = False) -> DataFrame:
-        """Replace a table's content with ``df`` and return the stored table.
+        """Replace a table's content with ``df`` and return what was stored.
 
-        The write is a single overwrite of the table's location, so rerunning after a failure
-        leaves the same table. A schema change is refused unless allowed.
+        A schema change is refused unless allowed. A write that fails leaves the table as it was.
         """
         name = self.table_name(layer, table)
-        path = self.location(layer, table)
         old = self.stored_schema(layer, table)
-        if old is not None and not _same_columns(old, df.schema) and not allow_schema_change:
+        changed = old is not None and not _same_columns(old, df.schema)
+        if changed and not allow_schema_change:
             raise SchemaChangeError(f"{name}: refusing to change schema {old.simpleString()} to {df.schema.simpleString()}")
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database(layer)}")
-        df.write.format(self.fmt).mode("overwrite").save(path)
-        if self.spark.catalog.tableExists(name):
-            self.spark.sql(f"DROP TABLE {name}")
-        self.spark.catalog.createTable(name, path=path, source=self.fmt)
-        return self.read(layer, table)
+        run = f"{self.location(layer, table)}/run-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        df.write.format(self.fmt).save(run)
+        self.create_databases((layer,))
+        if changed:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        stored = self.spark.read.format(self.fmt).load(run)
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in stored.schema.fields)
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING {self.fmt} LOCATION '{run}'")
+        self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{run}'")
+        self.spark.catalog.refreshTable(name)
+        return stored
 
     def count(self, layer: str, table: str) -> int:
         return self.read(layer, table).count()

@@ -10,6 +10,7 @@ key over everything seen so far, so a repeated id counts once however late its c
 
 from __future__ import annotations
 
+import json
 import os
 import uuid
 from collections.abc import Callable, Sequence
@@ -24,6 +25,7 @@ from brewbooks.operators import clean
 from brewbooks.operators.accounts import money_in, money_out
 from brewbooks.plans.incremental import BatchStore, MonthlySummaryStore, _null_safe_in, ledger_schema, ledger_store
 from brewbooks.sources import EXPORTS, Warehouse, typed_export
+from brewbooks.sources.tables import matching_paths
 
 TILL_SCHEMA = T.StructType(
     [
@@ -63,9 +65,18 @@ def read_export_stream(spark: SparkSession, exports_dir: str, name: str, max_fil
     return typed_export(reader.parquet(exports_dir), name)
 
 
-def _run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:
-    """Process everything available now, micro-batch by micro-batch, then stop."""
-    query = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def _run(stream: DataFrame, handler: Callable[[DataFrame, str], None], checkpoint: str) -> None:
+    """Process everything available now, micro-batch by micro-batch, then stop.
+
+    The handler gets each batch with an id that holds the checkpoint's own id: a new checkpoint numbers
+    its batches from 0 again, and they must not be taken for those of an earlier one.
+    """
+
+    def named(batch: DataFrame, epoch: int) -> None:
+        stored = batch.sparkSession.read.text(f"{checkpoint}/metadata").first()[0]
+        handler(batch, f"{json.loads(stored)['id']}-{epoch}")
+
+    query = stream.writeStream.foreachBatch(named).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
 
 
@@ -96,6 +107,8 @@ def refresh_by_day(
 
 def _read_present(spark: SparkSession, path: str, schema: T.StructType, columns: Sequence[str]) -> DataFrame:
     full = T.StructType(schema.fields + [T.StructField("present", T.BooleanType())])
+    if not matching_paths(spark, path):  # no line has arrived yet
+        return spark.createDataFrame([], full).select(*columns)
     return spark.read.schema(full).parquet(path).filter("present").select(*columns)
 
 
@@ -110,8 +123,8 @@ def stream_ledger_ingest(
     text = ("description", "category")
     store = ledger_store(spark, location)
 
-    def merge(batch: DataFrame, epoch: int) -> None:
-        store.append(str(epoch), clean.typed_ledger_rows(batch, text))
+    def merge(batch: DataFrame, epoch: str) -> None:
+        store.append(epoch, clean.typed_ledger_rows(batch, text))
 
     _run(read_export_stream(spark, exports_dir, "bank_main", max_files_per_trigger), merge, checkpoint)
     return clean.finish_ledger(store.table(), text, rules)
@@ -150,18 +163,15 @@ def stream_till_hourly_revenue(
     store = BatchStore(spark, f"{location}/clean_till_lines", ["transaction_id"], clean.TILL_ORDER, TILL_SCHEMA)
     out_path = f"{location}/hourly"
 
-    def merge(batch: DataFrame, epoch: int) -> None:
+    def merge(batch: DataFrame, epoch: str) -> None:
         typed = clean.typed_till_rows(batch)
-        store.append(str(epoch), typed)
+        store.append(epoch, typed)
         keys = typed.select("transaction_id").distinct()
         refresh_by_day(store, keys, "transaction_date", hourly_revenue, out_path)
 
     _run(read_export_stream(spark, exports_dir, "till_lines", max_files_per_trigger), merge, checkpoint)
     columns = ["transaction_date", "hour", "store_id", "lines", "units", "revenue"]
-    try:
-        return _read_present(spark, out_path, HOURLY_SCHEMA, columns)
-    except Exception:
-        return spark.createDataFrame([], T.StructType([HOURLY_SCHEMA[c] for c in columns]))
+    return _read_present(spark, out_path, HOURLY_SCHEMA, columns)
 
 
 # --- daily cash per account -----------------------------------------------------------------------
@@ -203,16 +213,13 @@ def stream_daily_cash_totals(
         out_path = f"{location}/daily_{name}"
         aggregate = daily_cash(text, rules)
 
-        def merge(batch: DataFrame, epoch: int, store=store, text=text, out_path=out_path, aggregate=aggregate) -> None:
+        def merge(batch: DataFrame, epoch: str, store=store, text=text, out_path=out_path, aggregate=aggregate) -> None:
             typed = clean.typed_ledger_rows(batch, text)
-            store.append(str(epoch), typed)
+            store.append(epoch, typed)
             refresh_by_day(store, typed.select("transaction_id").distinct(), "date", aggregate, out_path)
 
         _run(read_export_stream(spark, exports_dir, name, max_files_per_trigger), merge, f"{checkpoint}/{name}")
-        try:
-            daily = _read_present(spark, out_path, DAILY_SCHEMA, ["date", "lines", "money_in", "money_out"])
-        except Exception:
-            daily = spark.createDataFrame([], "date date, lines bigint, money_in decimal(18,2), money_out decimal(18,2)")
+        daily = _read_present(spark, out_path, DAILY_SCHEMA, ["date", "lines", "money_in", "money_out"])
         results.append(daily.select(F.lit(account).alias("account_name"), "date", "lines", "money_in", "money_out"))
     out = results[0]
     for r in results[1:]:
@@ -231,7 +238,7 @@ def stream_shortage_alerts(
     summary = MonthlySummaryStore(spark, location, rules)
     for name in ("bank_main", "card_account", "payroll_runs"):
 
-        def merge(batch: DataFrame, epoch: int, name=name) -> None:
+        def merge(batch: DataFrame, epoch: str, name=name) -> None:
             summary.apply(f"{name}-{epoch}", {name: batch})
 
         _run(read_export_stream(spark, exports_dir, name, max_files_per_trigger), merge, f"{checkpoint}/{name}")

@@ -1,11 +1,14 @@
 """Stored tables, reruns, incremental merges and streams behave as one full rebuild would."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
 
 from brewbooks.functions import month_key, parse_date
+from brewbooks.operators.dimensions import surrogate_keys
+from brewbooks.operators.sequence import with_previous, with_prior_max
 from brewbooks.plans import incremental, jobs, warehouse
 from brewbooks.sources import MissingColumnError, SchemaChangeError, Warehouse, load_export, read_export
 from brewbooks.streaming import jobs as streams
@@ -30,6 +33,59 @@ def test_refresh_is_repeatable_and_complete(spark, small_dir, tmp_path):
     assert wh.count("modelled", "fact_sales") == wh.count("clean", "till_lines")
 
 
+def test_views_follow_rebuilt_tables(spark, small_dir, tmp_path):
+    wh = Warehouse(spark, root=str(tmp_path / "wh"), prefix="views")
+    warehouse.refresh_warehouse(spark, small_dir, wh)
+    names = [v.removeprefix("vw_") for v in warehouse.publish_views(spark, wh)]
+    assert len(names) == 10
+    other = spark.newSession()
+    for name in names:
+        report = getattr(jobs, name)(spark, small_dir)
+        view = other.table(f"views_modelled.vw_{name}")
+        assert view.columns == report.columns
+        assert rows(view) == rows(report), name
+    summary = wh.read("modelled", "fact_monthly_summary")
+    wh.write(summary.where("month_key >= '2023-01'"), "modelled", "fact_monthly_summary")
+    kept = {r.month_key for r in summary.collect() if (r.month_key or "") >= "2023-01"}
+    for session in (spark, spark.newSession()):
+        assert {r.month_key for r in session.table("views_modelled.vw_cash_runway").collect()} == kept
+
+
+def test_csv_exports_give_the_same_tables(spark, small_dir, tmp_path):
+    exports, wh = tmp_path / "csv", Warehouse(spark, root=str(tmp_path / "wh"), prefix="from_csv")
+    for name in warehouse.SOURCES:
+        df = read_export(spark, os.path.join(small_dir, f"{name}.parquet"), name)
+        df.write.csv(str(exports / f"{name}.csv"), header=True, quote='"', escape='"', emptyValue='""', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    warehouse.refresh_warehouse(spark, str(exports), wh, fmt="csv")
+    for name, job in (("bank_main", jobs.clean_main), ("till_lines", jobs.clean_till), ("payroll_runs", jobs.clean_payroll)):
+        assert rows(wh.read("clean", name)) == rows(job(spark, small_dir)), name
+
+
+def test_a_reader_keeps_its_files_while_a_table_is_replaced(spark, tmp_path):
+    wh = Warehouse(spark, root=str(tmp_path / "wh"), prefix="replaced")
+    wh.write(spark.range(5), "clean", "t")
+    reading = wh.read("clean", "t")
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(lambda n: wh.write(spark.range(n), "clean", "t"), range(10, 18)))
+    assert reading.count() == 5
+    assert wh.count("clean", "t") in range(10, 18)
+
+
+@pytest.mark.parametrize("width", [1, 3, 1000])
+def test_id_ranges_of_any_width_give_one_scan(spark, width):
+    ids = [1, 2, 3, 5, 8, 13, 10**12, -4]
+    df = spark.createDataFrame([(g, i, i % 5) for g in "ab" for i in ids], "g string, id long, v long")
+    previous = {(r.g, r.id): (r.previous_id, r.previous_v) for r in with_previous(df, ["g"], "id", ["v"], width=width).collect()}
+    highest = {(r.g, r.id): r.m for r in with_prior_max(df, ["g"], "id", "v", "m", width=width).collect()}
+    ordered = sorted(ids)
+    for at, i in enumerate(ordered):
+        before = ordered[:at]
+        assert previous["a", i] == ((before[-1], before[-1] % 5) if before else (None, None))
+        assert highest["b", i] == (max(b % 5 for b in before) if before else None)
+    keys = surrogate_keys(df.select("id").union(spark.sql("SELECT CAST(NULL AS long)")), "id", "k", width).collect()
+    assert {r.id: r.k for r in keys} == {i: k for k, i in enumerate([None, *ordered], 1)}
+
+
 def test_schema_change_is_refused_outside_facts(spark, tmp_path):
     wh = Warehouse(spark, root=str(tmp_path / "wh"))
     wh.write(spark.range(3), "clean", "t")
@@ -90,3 +146,10 @@ def test_stream_restart_neither_loses_nor_repeats(spark, small_dir, tmp_path):
     os.rename(src / "b" / second_file, src / "bank_main-2.parquet")
     again = streams.stream_ledger_ingest(spark, str(src), location, checkpoint)
     assert rows(again) == rows(jobs.clean_main(spark, small_dir))
+
+
+def test_streams_give_the_batch_result_and_a_new_checkpoint_repeats_nothing(spark, small_dir, tmp_path):
+    alerts = rows(jobs.shortage_detection(spark, small_dir).where("needs_ai_suggestion").select("month_key", "shortage_flag"))
+    for checkpoint in ("first", "second"):
+        streamed = streams.stream_shortage_alerts(spark, small_dir, str(tmp_path / "alerts"), str(tmp_path / checkpoint))
+        assert rows(streamed.select("month_key", "shortage_flag")) == alerts

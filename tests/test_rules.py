@@ -13,7 +13,8 @@ from brewbooks.operators import clean, facts, monthly, reports
 
 def test_strict_dates(spark):
     good = ["2020-03-07", "3/7/2020", "03/07/2020"]
-    bad = ["2020-3-7", "2/30/2020", "3/7/20", "2020-03-07 10:00:00", " 2020-03-07", "", "n/a", "07.03.2020", None]
+    bad = ["2020-3-7", "2/30/2020", "3/7/20", "2020-03-07 10:00:00", " 2020-03-07", "", "n/a", "07.03.2020", None,
+           "003/07/2022", "3/007/2022", "+12022-01-01", "2022-01-01\n"]
     df = spark.createDataFrame([(s,) for s in good + bad], "s string")
     got = [r[0] for r in df.select(parse_date("s")).collect()]
     assert got[:3] == [dt.date(2020, 3, 7)] * 3
@@ -21,11 +22,11 @@ def test_strict_dates(spark):
 
 
 def test_clock_parts(spark):
-    df = spark.createDataFrame([(s,) for s in ["7:05:09", "07:05:09", "23:59:59", "24:00:00", "12:30", "25:61:00", "NaN", "", None]], "t string")
+    df = spark.createDataFrame([(s,) for s in ["7:05:09", "07:05:09", "23:59:59", "24:00:00", "12:30", "25:61:00", "NaN", "", None, "12:30:00\n"]], "t string")
     hour, full = clock_parts("t")
     got = [tuple(r) for r in df.select(hour, full).collect()]
     assert got[:3] == [(7, "07:05:09"), (7, "07:05:09"), (23, "23:59:59")]
-    assert got[3:] == [(None, None)] * 6
+    assert got[3:] == [(None, None)] * 7
 
 
 def test_round_ratio_is_half_up_and_exact(spark):
