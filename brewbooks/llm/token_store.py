@@ -37,7 +37,7 @@ class WordwiseTokenizer:
     pieces between such places are encoded independently of each other.
     """
 
-    def __init__(self, definition: bytes, remember: int = 400_000):
+    def __init__(self, definition: bytes, remember: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
         from tokenizers import Tokenizer
 
@@ -48,7 +48,7 @@ class WordwiseTokenizer:
         self._lengths = np.zeros(max(vocabulary.values()) + 1, np.int64)
         for token, i in vocabulary.items():
             self._lengths[i] = len(token)  # a character of a token stands for a byte
-        self._pieces = re.compile(r"[^\S\x1c-\x1f]*(?:\S|[\x1c-\x1f])+|[^\S\x1c-\x1f]+").findall
+        self._pieces = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+").findall
         self._known: dict[str, bytes] = {}
         self._remember = remember
 
@@ -68,8 +68,9 @@ class WordwiseTokenizer:
             some = rest[start : start + 1000]
             ids = self._ids("".join(some))
             ends = np.cumsum([len(p.encode()) for p in some])
-            cuts = np.searchsorted(np.cumsum(self._lengths[ids]), ends) + 1
-            self._known |= {p: i.tobytes() for p, i in zip(some, np.split(ids, cuts[:-1]), strict=True)}
+            cuts = ((np.searchsorted(np.cumsum(self._lengths[ids]), ends) + 1) * self.width).tolist()
+            data = ids.tobytes()
+            self._known |= {p: data[a:z] for p, a, z in zip(some, [0, *cuts], cuts, strict=False)}
 
     def _ids(self, text: str) -> np.ndarray:
         ids = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
