@@ -98,30 +98,54 @@ def _tokens_by_bucket(buckets: int, size: int):
 
 _BUCKET_SCHEMA = "bucket int, ids binary, sizes binary, shared binary, tokens binary, owners binary, seen binary"
 _BUCKET_ARROW = pa.schema([("bucket", pa.int32()), *[(n, pa.binary()) for n in ("ids", "sizes", "shared", "tokens", "owners", "seen")]])
-_COUNTS_SCHEMA = "doc_id long, n_rows long, n_shingles long, n_shared long"
-
-
-def _shared_counts(table: pa.Table) -> pa.Table:
-    """Rows (doc_id, n_rows, n_shingles, n_shared) whose sums per doc_id give each text's counts."""
-    parts = []
-    batches = [r for r in table.select(["ids", "sizes", "shared"]).to_pylist() if r["ids"]]
-    for r in batches:
-        ids = _unpack(r["ids"])
-        parts.append((ids, np.ones(len(ids), np.int64), _unpack(r["sizes"]), _unpack(r["shared"])))
-    sent = [r for r in table.select(["tokens", "owners", "seen"]).to_pylist() if r["tokens"] is not None]
-    if sent:
-        tokens = np.concatenate([np.cumsum(_unpack(r["tokens"])) for r in sent])
-        owners = np.concatenate([_unpack(r["owners"]) for r in sent])
-        seen = np.concatenate([np.cumsum(_unpack(r["seen"])) for r in sent])
-        order = np.argsort(tokens)
-        tokens, owners = tokens[order], owners[order]
-        first = np.diff(tokens, prepend=-1) != 0
-        repeated = ~(first & np.append(first[1:], True)) | np.isin(tokens, seen)
-        ids, counts = np.unique(owners[repeated], return_counts=True)
-        none = np.zeros(len(ids), np.int64)
-        parts.append((ids, none, none, counts))
-    columns = [np.concatenate(c) for c in zip(*parts, strict=True)] if parts else [np.empty(0, np.int64)] * 4
-    return pa.table([pa.array(c, pa.int64()) for c in columns], ["doc_id", "n_rows", "n_shingles", "n_shared"])
+_PACKED_COUNTS = pa.schema([("ids_range", pa.int32()), *[(n, pa.binary()) for n in ("doc_ids", "n_rows", "n_shingles", "n_shared")]])
+
+
+def _shared_counts(buckets: int):
+    """Which tokens of a hash range are found in several texts, summed per owner.
+
+    The owners' counts leave packed by doc_id range, a row per range, so the rows of a text don't
+    multiply with the number of token ranges.
+    """
+
+    def run(table: pa.Table) -> pa.Table:
+        parts = []
+        for r in table.select(["ids", "sizes", "shared"]).to_pylist():
+            if r["ids"]:
+                ids = _unpack(r["ids"])
+                parts.append((ids, np.ones(len(ids), np.int64), _unpack(r["sizes"]), _unpack(r["shared"])))
+        sent = [r for r in table.select(["tokens", "owners", "seen"]).to_pylist() if r["tokens"] is not None]
+        if sent:
+            tokens = np.concatenate([np.cumsum(_unpack(r["tokens"])) for r in sent])
+            owners = np.concatenate([_unpack(r["owners"]) for r in sent])
+            seen = np.concatenate([np.cumsum(_unpack(r["seen"])) for r in sent])
+            order = np.argsort(tokens)
+            tokens, owners = tokens[order], owners[order]
+            first = np.diff(tokens, prepend=-1) != 0
+            repeated = ~(first & np.append(first[1:], True)) | np.isin(tokens, seen)
+            ids, counts = np.unique(owners[repeated], return_counts=True)
+            none = np.zeros(len(ids), np.int64)
+            parts.append((ids, none, none, counts))
+        ids, *counts = [np.concatenate(c) for c in zip(*parts, strict=True)]
+        target = (ids.astype(np.uint64) * _MIX[0] >> np.uint64(33)).astype(np.int64) % buckets
+        order = np.argsort(target, kind="stable")
+        cuts = np.searchsorted(target[order], np.arange(buckets + 1))
+        rows = [
+            (b, *(_pack(c[order[cuts[b] : cuts[b + 1]]]) for c in (ids, *counts)))
+            for b in np.flatnonzero(np.diff(cuts)).tolist()
+        ]
+        return pa.Table.from_pylist([dict(zip(_PACKED_COUNTS.names, r, strict=True)) for r in rows], schema=_PACKED_COUNTS)
+
+    return run
+
+
+def _summed_counts(table: pa.Table) -> pa.Table:
+    columns = [np.concatenate([_unpack(v.as_py()) for v in table[c]]) for c in _PACKED_COUNTS.names[1:]]
+    ids, at = np.unique(columns[0], return_inverse=True)
+    sums = [np.zeros(len(ids), np.int64) for _ in columns[1:]]
+    for total, values in zip(sums, columns[1:], strict=True):
+        np.add.at(total, at, values)
+    return pa.table([pa.array(c, pa.int64()) for c in (ids, *sums)], ["doc_id", "n_rows", "n_shingles", "n_shared"])
 
 
 def _shingle_rows(size: int):
@@ -199,9 +223,9 @@ def near_duplicate_classes(
     counts = scratch.table(
         keyed.mapInArrow(_tokens_by_bucket(buckets, size), _BUCKET_SCHEMA)
         .groupBy("bucket")
-        .applyInArrow(_shared_counts, _COUNTS_SCHEMA)
-        .groupBy("doc_id")
-        .agg(*[F.sum(c).alias(c) for c in ("n_rows", "n_shingles", "n_shared")]),
+        .applyInArrow(_shared_counts(buckets), "ids_range int, doc_ids binary, n_rows binary, n_shingles binary, n_shared binary")
+        .groupBy("ids_range")
+        .applyInArrow(_summed_counts, "doc_id long, n_rows long, n_shingles long, n_shared long"),
         "counts",
     )
     #: The most tokens that a text may lack in a text it links with.
@@ -209,7 +233,7 @@ def near_duplicate_classes(
     lonely = f"n_rows = 1 AND n_shingles - n_shared > {spare}"
     may_link = counts.where(f"NOT ({lonely}) AND n_shingles > 0 OR n_rows > 1").select("doc_id")
     rows_schema = "doc_id long, n_shingles long, same binary, tokens array<long>"
-    sets = scratch.table(keyed.join(may_link, "doc_id", "left_semi").mapInArrow(_shingle_rows(size), rows_schema), "sets")
+    sets = scratch.table(keyed.join(may_link.hint("merge"), "doc_id", "left_semi").mapInArrow(_shingle_rows(size), rows_schema), "sets")
 
     distinct = scratch.table(
         sets.where("n_shingles > 0").groupBy("same").agg(F.min("doc_id").alias("doc_id"), F.first("tokens").alias("tokens")),
