@@ -68,7 +68,7 @@ def _tokens_by_bucket(buckets: int, size: int):
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(i, 4096) for b in batches for i in range(0, len(b), 4096)):
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             sets = [shingles(t.as_py(), size) for t in batch.column(1)]
             sizes = np.array([len(s) for s in sets], np.int64)
