@@ -8,12 +8,18 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 _SETTING = "spark.checkpoint.dir"
 
 
+@cache
+def _local_folder(application: str) -> str:
+    return tempfile.mkdtemp(prefix="brewbooks-")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The shared folder. A local session without the setting gets a temporary folder of its own;
     a cluster without it is an error, because executors could not see each other's files."""
@@ -22,9 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
         raise ValueError(f"set {_SETTING} to a folder that every executor can reach")
-    folder = tempfile.mkdtemp(prefix="brewbooks-")
-    spark.conf.set(_SETTING, folder)
-    return folder
+    return _local_folder(spark.sparkContext.applicationId)
 
 
 class Scratch:
