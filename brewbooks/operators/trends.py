@@ -1,6 +1,6 @@
-"""Trends over the monthly summary: running totals, shortage streaks, bank against till, quarterly spend.
+"""Trends by month: running totals, shortage streaks, quarterly spend, vendors, and accounts that should agree.
 
-All of them work on one row per month.
+Most work on one row per month; those that start from ledger lines first sum them per month.
 """
 
 from __future__ import annotations
@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from brewbooks.functions import first_day_of_month, money_sum, pct
+from brewbooks.functions import first_day_of_month, money_sum, month_key, pct
+from brewbooks.operators.sequence import with_prior_max
 
 
 def _dated(monthly: DataFrame) -> DataFrame:
@@ -78,3 +79,61 @@ def quarterly_expense_breakdown(monthly: DataFrame) -> DataFrame:
         pct("credit_card_spend", total).alias("credit_card_pct"),
         pct("operating_expense", total).alias("operating_pct"),
     )
+
+
+def bank_payroll_gap(ledgers: DataFrame, payroll_months: DataFrame, category: str = "Payroll") -> DataFrame:
+    """Per month in either source, payroll that left the bank against what the provider reports."""
+    lines = ledgers.where((F.col("category") == category) & F.col("date").isNotNull())
+    bank = lines.groupBy(month_key("date").alias("month_key")).agg(money_sum("amount").alias("bank_payroll"))
+    provider = payroll_months.where("month_key IS NOT NULL").select("month_key", F.col("total_payroll").alias("provider_payroll"))
+    both = bank.join(provider, "month_key", "full_outer")
+    gap = (F.col("bank_payroll") - F.col("provider_payroll")).cast("decimal(18,2)")
+    return both.withColumn("gap", gap).withColumn("gap_pct", F.when(F.col("provider_payroll") > 0, pct("gap", "provider_payroll")))
+
+
+def vendor_monthly_trend(card: DataFrame, monthly: DataFrame, payment: str = "Payment to CC", debit: str = "Debit") -> DataFrame:
+    """Charges per card vendor and month, their change from the calendar month before, and the month's flag.
+
+    A vendor without charges in the month before had 0; the first month of all has no month before.
+    """
+    charges = card.where((F.col("type") == debit) & F.col("date").isNotNull() & ~F.col("vendor").eqNullSafe(payment))
+    spend = charges.groupBy(month_key("date").alias("month_key"), "vendor").agg(
+        F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(18,2)").alias("spend")
+    )
+    months = Window.partitionBy("vendor").orderBy("month_key")
+    follows = F.months_between(first_day_of_month("month_key"), first_day_of_month(F.lag("month_key").over(months))) == 1
+    before = F.when(follows, F.lag("spend").over(months)).otherwise(F.lit(0).cast("decimal(18,2)"))
+    first = spend.agg(F.min("month_key").alias("first_month"))
+    trend = (
+        spend.withColumn("before", before)
+        .join(first, F.col("month_key") == F.col("first_month"), "left")
+        .withColumn("previous_spend", F.when(F.col("first_month").isNull(), F.col("before")))
+        .withColumn("change", (F.col("spend") - F.col("previous_spend")).cast("decimal(18,2)"))
+        .join(monthly.select("month_key", "shortage_flag"), "month_key", "left")
+    )
+    share = pct("change", "previous_spend")
+    return trend.select("month_key", "vendor", "spend", "previous_spend", "change", share.alias("change_pct"), "shortage_flag")
+
+
+def account_balance_reconciliation(lines: DataFrame) -> DataFrame:
+    """Per account and posting month, the supplied closing balance against what its lines add up to.
+
+    A line is posted in the month of the latest date seen up to it in id order, so late-dated and undated
+    lines count when they were posted. `lines` has account_name, transaction_id, date, signed_amount and
+    balance.
+    """
+    known = lines.where("transaction_id IS NOT NULL")
+    posted = with_prior_max(known, ["account_name"], "transaction_id", "date", "latest")
+    months = posted.groupBy("account_name", month_key(F.greatest("latest", "date")).alias("month_key")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.coalesce(F.sum("signed_amount"), F.lit(0)).cast("decimal(18,2)").alias("net_change"),
+        F.max_by(F.struct("balance"), "transaction_id")["balance"].alias("closing_balance"),
+    )
+    opening = F.lag("closing_balance").over(Window.partitionBy("account_name").orderBy(F.asc_nulls_first("month_key")))
+    expected = (F.col("opening_balance") + F.col("net_change")).cast("decimal(18,2)")
+    return (
+        months.withColumn("opening_balance", opening)
+        .withColumn("expected_balance", expected)
+        .withColumn("difference", (F.col("closing_balance") - F.col("expected_balance")).cast("decimal(18,2)"))
+        .select("account_name", "month_key", "lines", "opening_balance", "net_change", "expected_balance", "closing_balance", "difference")
+    )

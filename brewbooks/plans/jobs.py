@@ -311,3 +311,20 @@ def employee_attribute_conflicts(spark: SparkSession, exports_dir: str, rules: R
 
 def same_day_pay_collisions(spark: SparkSession, exports_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return quality.same_day_pay_collisions(load_export(spark, exports_dir, "payroll_runs"))
+
+
+def bank_payroll_gap(spark: SparkSession, exports_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    columns = ["date", "category", "amount"]
+    ledgers = clean_main(spark, exports_dir, rules).select(columns).union(clean_secondary(spark, exports_dir, rules).select(columns))
+    return trends.bank_payroll_gap(ledgers, monthly_payroll_totals(spark, exports_dir, rules))
+
+
+def vendor_monthly_trend(spark: SparkSession, exports_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    return trends.vendor_monthly_trend(clean_card(spark, exports_dir, rules), fact_monthly_summary(spark, exports_dir, rules))
+
+
+def account_balance_reconciliation(spark: SparkSession, exports_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    columns = ["transaction_id", "date", "signed_amount", "balance"]
+    ledgers = {MAIN: clean_main, SECONDARY: clean_secondary, CARD: clean_card}
+    named = [clean(spark, exports_dir, rules).select(F.lit(account).alias("account_name"), *columns) for account, clean in ledgers.items()]
+    return trends.account_balance_reconciliation(named[0].union(named[1]).union(named[2]))
