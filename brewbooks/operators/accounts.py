@@ -90,3 +90,35 @@ def vendor_spend_ranking(transactions: DataFrame, rules: Rules = DEFAULT_RULES)
         pct(F.col("total_spend"), F.sum("total_spend").over(everything)).alias("share_pct"),
         F.rank().over(Window.orderBy(F.col("total_spend").desc_nulls_last())).cast("int").alias("spend_rank"),
     )
+
+
+def possible_double_charges(card: DataFrame, days: int = 7, payment: str = "Payment to CC", debit: str = "Debit") -> DataFrame:
+    """Charges that repeat an earlier one of the same vendor and amount at most `days` days before.
+
+    Each points to the latest earlier charge, by date and then id. Rows are ordered within one day; what a
+    day needs from earlier ones comes from a table with one row per vendor, amount and day, so a vendor
+    with most of the charges doesn't end up in one task.
+    """
+    wanted = (F.col("type") == debit) & (F.col("vendor") != payment) & (F.col("amount") > 0)
+    known = F.col("transaction_id").isNotNull() & F.col("date").isNotNull()
+    charges = card.where(wanted & known).select("transaction_id", "date", "vendor", "amount")
+    day = ["vendor", "amount", "date"]
+    earlier = Window.partitionBy("vendor", "amount").orderBy("date")
+    last = charges.groupBy(*day).agg(F.max("transaction_id").alias("last_id"))
+    carried = last.select(*day, F.lag(F.struct("last_id", "date")).over(earlier).alias("carried"))
+    same_day = F.lag("transaction_id").over(Window.partitionBy(*day).orderBy("transaction_id"))
+    previous_date = F.when(F.col("same_day").isNotNull(), F.col("date")).otherwise(F.col("carried.date"))
+    return (
+        charges.withColumn("same_day", same_day)
+        .join(carried, day)
+        .select(
+            "transaction_id",
+            "date",
+            "vendor",
+            "amount",
+            F.coalesce("same_day", "carried.last_id").alias("previous_transaction_id"),
+            previous_date.alias("previous_date"),
+            F.datediff("date", previous_date).alias("days_apart"),
+        )
+        .where(F.col("days_apart") <= days)
+    )

@@ -126,3 +126,36 @@ def category_revenue_share(lines: DataFrame) -> DataFrame:
     )
     month_total = F.sum("revenue").over(Window.partitionBy("month_key"))
     return g.withColumn("share_pct", pct(F.col("revenue"), month_total))
+
+
+def till_sales_forecast(sales: DataFrame, weeks: int = 4) -> DataFrame:
+    """Each shop's daily revenue for the coming `weeks` weeks, and the same forecast tried on the last ones.
+
+    A day is expected to bring the mean of the same weekday over the `weeks` weeks before its period; days
+    without sales count as 0. Every shop that ever sold gets a row per day.
+    """
+    span = 7 * weeks
+    known = sales.where("transaction_date IS NOT NULL AND store_id IS NOT NULL")
+    last = known.agg(F.max("transaction_date")).scalar()
+    daily = known.groupBy("store_id", F.datediff(last, "transaction_date").alias("age")).agg(_revenue().alias("actual"))
+    means = daily.where(F.col("age") < 2 * span).groupBy(
+        "store_id", F.floor(F.col("age") / span).cast("int").alias("period"), (F.col("age") % 7).alias("weekday")
+    ).agg((F.sum("actual").cast("double") / weeks).alias("predicted"))
+    days = daily.select("store_id").distinct().select("store_id", F.explode(F.sequence(F.lit(1 - span), F.lit(span))).alias("ahead"))
+    days = days.select(
+        "store_id",
+        "ahead",
+        (-F.col("ahead")).alias("age"),
+        F.when(F.col("ahead") > 0, 0).otherwise(1).alias("period"),
+        F.pmod(-F.col("ahead"), F.lit(7)).alias("weekday"),
+    )
+    return (
+        days.join(means, ["store_id", "period", "weekday"], "left")
+        .join(daily, ["store_id", "age"], "left")
+        .select(
+            "store_id",
+            F.date_add(last, F.col("ahead")).alias("date"),
+            F.when(F.col("ahead") <= 0, F.coalesce("actual", _zero())).alias("actual_revenue"),
+            F.coalesce("predicted", F.lit(0.0)).alias("predicted_revenue"),
+        )
+    )

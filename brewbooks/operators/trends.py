@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from brewbooks.functions import first_day_of_month, money_sum, month_key, pct
+from brewbooks.functions import first_day_of_month, money_sum, month_key, pct, round_ratio
+from brewbooks.operators.monthly import month_order
 from brewbooks.operators.sequence import with_prior_max
 
 
@@ -137,3 +138,69 @@ def account_balance_reconciliation(lines: DataFrame) -> DataFrame:
         .withColumn("difference", (F.col("closing_balance") - F.col("expected_balance")).cast("decimal(18,2)"))
         .select("account_name", "month_key", "lines", "opening_balance", "net_change", "expected_balance", "closing_balance", "difference")
     )
+
+
+def daily_cash_position(lines: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """Money held and owed on every calendar day from the first posting to the last.
+
+    `lines` is as for `account_balance_reconciliation`; `columns` names each account's column: two of money
+    held, then one of money owed. A balance stands until the account's next one; it is null before the first.
+    """
+    known = lines.where("transaction_id IS NOT NULL")
+    posted = with_prior_max(known, ["account_name"], "transaction_id", "date", "latest")
+    last = {
+        column: F.max_by("balance", F.when((F.col("account_name") == account) & F.col("balance").isNotNull(), F.col("transaction_id")))
+        for account, column in columns.items()
+    }
+    days = posted.groupBy(F.greatest("latest", "date").alias("first_day")).agg(*[value.alias(c) for c, value in last.items()])
+    # From here on there is one row per day with postings.
+    order = Window.orderBy("first_day")
+    standing = days.where("first_day IS NOT NULL").select(
+        "first_day",
+        F.lead("first_day").over(order).alias("next_day"),
+        *[F.last(c, ignorenulls=True).over(order).alias(c) for c in columns.values()],
+    )
+    until = F.coalesce(F.date_sub("next_day", 1), F.col("first_day"))
+    first, second, owed = (F.coalesce(c, F.lit(0)) for c in columns.values())
+    return standing.select(
+        F.explode(F.sequence("first_day", until)).alias("date"),
+        *columns.values(),
+        (first + second).cast("decimal(18,2)").alias("total_cash"),
+        (first + second + owed).cast("decimal(18,2)").alias("net_position"),
+    )
+
+
+DRIVERS = {
+    "revenue": "cash_revenue",
+    "cogs": "cogs_expense",
+    "operating_expense": "operating_expense",
+    "payroll": "total_payroll",
+    "credit_card_spend": "total_cc_spend",
+}
+
+
+def shortage_drivers(monthly: DataFrame, months: int = 3) -> DataFrame:
+    """For each month that needs attention, revenue and the expense groups by how much they hurt cash.
+
+    Each is compared with its mean over up to `months` preceding rows; less revenue or more expense than
+    that has a negative effect. The first month of all has nothing to compare with.
+    """
+    before = month_order().rowsBetween(-months, -1)
+    framed = monthly.select(
+        "*",
+        *[F.sum(c).over(before).alias(f"sum_{name}") for name, c in DRIVERS.items()],
+        *[F.count(c).over(before).alias(f"n_{name}") for name, c in DRIVERS.items()],
+    )
+    drivers = [
+        F.struct(F.lit(name).alias("driver"), F.col(c).alias("amount"), round_ratio(f"sum_{name}", f"n_{name}", 2).alias("avg_3m_amount"))
+        for name, c in DRIVERS.items()
+    ]
+    more = F.col("amount") - F.col("avg_3m_amount")
+    effect = F.when(F.col("driver") == "revenue", more).otherwise(-more).cast("decimal(18,2)")
+    rank = F.rank().over(Window.partitionBy("month_key").orderBy("cash_effect"))
+    return (
+        framed.where("needs_ai_suggestion")
+        .select("month_key", "shortage_flag", F.inline(F.array(*drivers)))
+        .withColumn("cash_effect", effect)
+        .withColumn("driver_rank", F.when(F.col("cash_effect").isNotNull(), rank).cast("int"))
+    )

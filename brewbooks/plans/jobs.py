@@ -323,8 +323,29 @@ def vendor_monthly_trend(spark: SparkSession, exports_dir: str, rules: Rules = D
     return trends.vendor_monthly_trend(clean_card(spark, exports_dir, rules), fact_monthly_summary(spark, exports_dir, rules))
 
 
-def account_balance_reconciliation(spark: SparkSession, exports_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def _account_lines(spark: SparkSession, exports_dir: str, rules: Rules) -> DataFrame:
     columns = ["transaction_id", "date", "signed_amount", "balance"]
     ledgers = {MAIN: clean_main, SECONDARY: clean_secondary, CARD: clean_card}
     named = [clean(spark, exports_dir, rules).select(F.lit(account).alias("account_name"), *columns) for account, clean in ledgers.items()]
-    return trends.account_balance_reconciliation(named[0].union(named[1]).union(named[2]))
+    return named[0].union(named[1]).union(named[2])
+
+
+def account_balance_reconciliation(spark: SparkSession, exports_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    return trends.account_balance_reconciliation(_account_lines(spark, exports_dir, rules))
+
+
+def daily_cash_position(spark: SparkSession, exports_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    columns = {MAIN: "checking_main", SECONDARY: "checking_secondary", CARD: "credit_card"}
+    return trends.daily_cash_position(_account_lines(spark, exports_dir, rules), columns)
+
+
+def shortage_drivers(spark: SparkSession, exports_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    return trends.shortage_drivers(fact_monthly_summary(spark, exports_dir, rules), rules.trailing_months)
+
+
+def possible_double_charges(spark: SparkSession, exports_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    return accounts.possible_double_charges(clean_card(spark, exports_dir, rules))
+
+
+def till_sales_forecast(spark: SparkSession, exports_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    return sales_ops.till_sales_forecast(clean_till(spark, exports_dir, rules))
