@@ -34,53 +34,56 @@ def month_order() -> Window:
     return Window.orderBy(F.col("month_key").asc_nulls_first())
 
 
+def checking_measures(rules: Rules = DEFAULT_RULES) -> list[Column]:
+    """Revenue, cost of goods, operating expense and closing balance of a group of main ledger lines."""
+    cat = F.col("category")
+    return [
+        _sum_if(cat == rules.revenue_category).alias("cash_revenue"),
+        _sum_if(cat == rules.cogs_category).alias("cogs_expense"),
+        _sum_if(cat == rules.operating_category).alias("operating_expense"),
+        last_value_by("balance", ["date", "transaction_id"]).alias("month_end_balance"),
+    ]
+
+
+def card_measures(rules: Rules = DEFAULT_RULES) -> list[Column]:
+    """Spend of a group of card charges: in total and for marketing, utilities and supplies vendors."""
+    vendor = F.col("vendor")
+    return [
+        money_sum("amount").alias("total_cc_spend"),
+        _sum_if(vendor.isin(rules.vendors_for(rules.marketing_category))).alias("marketing_spend"),
+        _sum_if(vendor.isin(rules.vendors_for(rules.utilities_category))).alias("utilities_spend"),
+        _sum_if(vendor.isin(rules.vendors_for(rules.supplies_category))).alias("supplies_spend"),
+    ]
+
+
+def payroll_measures(rules: Rules = DEFAULT_RULES) -> list[Column]:
+    """Pay of a group of payments: in total and the employee and contractor parts (exact type text)."""
+    t = F.col("type")
+    return [
+        money_sum("amount").alias("total_payroll"),
+        _sum_if(t == rules.employee_pay_type).alias("employee_payroll"),
+        _sum_if(t == rules.contractor_pay_type).alias("contractor_payroll"),
+    ]
+
+
 def monthly_checking_totals(main: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per month of the clean main ledger: revenue, cost of goods, operating expense, closing balance.
 
     Category sums ignore the line type, as the business books them. The closing balance is the one
     supplied on the line with the greatest (date, transaction id); a null id ranks lowest.
     """
-    cat = F.col("category")
-    return (
-        main.withColumn("month_key", month_key("date"))
-        .groupBy("month_key")
-        .agg(
-            _sum_if(cat == rules.revenue_category).alias("cash_revenue"),
-            _sum_if(cat == rules.cogs_category).alias("cogs_expense"),
-            _sum_if(cat == rules.operating_category).alias("operating_expense"),
-            last_value_by("balance", ["date", "transaction_id"]).alias("month_end_balance"),
-        )
-    )
+    return main.groupBy(month_key("date").alias("month_key")).agg(*checking_measures(rules))
 
 
 def monthly_card_spend(card: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per month, card charges (exact debit type): in total and for marketing, utilities and supplies vendors."""
-    vendor = F.col("vendor")
-    return (
-        card.filter(F.col("type") == rules.debit_type)
-        .withColumn("month_key", month_key("date"))
-        .groupBy("month_key")
-        .agg(
-            money_sum("amount").alias("total_cc_spend"),
-            _sum_if(vendor.isin(rules.vendors_for(rules.marketing_category))).alias("marketing_spend"),
-            _sum_if(vendor.isin(rules.vendors_for(rules.utilities_category))).alias("utilities_spend"),
-            _sum_if(vendor.isin(rules.vendors_for(rules.supplies_category))).alias("supplies_spend"),
-        )
-    )
+    charges = card.filter(F.col("type") == rules.debit_type)
+    return charges.groupBy(month_key("date").alias("month_key")).agg(*card_measures(rules))
 
 
 def monthly_payroll_totals(payroll: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per month of clean payroll: total paid and the employee and contractor parts (exact type text)."""
-    t = F.col("type")
-    return (
-        payroll.withColumn("month_key", month_key("pay_date"))
-        .groupBy("month_key")
-        .agg(
-            money_sum("amount").alias("total_payroll"),
-            _sum_if(t == rules.employee_pay_type).alias("employee_payroll"),
-            _sum_if(t == rules.contractor_pay_type).alias("contractor_payroll"),
-        )
-    )
+    return payroll.groupBy(month_key("pay_date").alias("month_key")).agg(*payroll_measures(rules))
 
 
 def monthly_cash_flow(checking: DataFrame, card_months: DataFrame, payroll_months: DataFrame) -> DataFrame:

@@ -1,75 +1,117 @@
 """Incremental maintenance: merge export batches into clean tables and keep the monthly summary current.
 
-``BatchStore`` holds a clean table as append-only parts, one per merged batch. Its logical content
-is the first row per key (in the cleaning survivor order) over all parts. Taking that first row is
-associative and idempotent, so a merge only writes the batch (never the whole table), merging a
-batch twice changes nothing, and the order of batches does not matter. A log of merged batch ids
-lets a stopped run resume with the first unmerged batch.
-
-``MonthlySummaryStore`` keeps per-month bank, card and payroll measures and the monthly summary.
-After a batch it recomputes the measures of the months the batch touches (including months whose
-surviving row changes because of a repeated key) and rewrites the summary from the earliest such
-month onward, leaving earlier months' files untouched.
+``MergedTable`` holds a clean table with one row per key, cut into parts by key (ledger lines by ranges
+of ids, payments by month). A batch rewrites only the parts that it has rows for, together with their
+totals per month or day; all other parts stay as they are, so the work of a batch doesn't grow with the
+history. Reports combine the small totals of all parts.
+
+``MonthlySummaryStore`` keeps the monthly summary of three such tables. After a batch it rewrites the
+months whose summary changed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from brewbooks.config import DEFAULT_RULES, Rules
-from brewbooks.functions import keep_first, month_key
+from brewbooks.functions import keep_first, money_sum, month_key
 from brewbooks.operators import clean, monthly
+from brewbooks.operators.sequence import IDS_PER_RANGE
 from brewbooks.sources.tables import matching_paths
 
+Transform = Callable[[DataFrame], DataFrame]
+
+
+class BatchLog:
+    """Which batches are applied. A batch counts once its log rows, written last, are there."""
 
-class BatchStore:
-    """An append-only clean table whose rows are the first per key over all merged batches."""
+    SCHEMA = "batch_id string, version string, part string"
 
-    def __init__(self, spark: SparkSession, location: str, keys: Sequence[str], order: Sequence[str], schema: T.StructType):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.location = location.rstrip("/")
-        self.keys = list(keys)
-        self.order = list(order)
-        self.schema = schema
+        self.path = path
 
-    @property
-    def parts_path(self) -> str:
-        return f"{self.location}/parts"
+    def read(self) -> DataFrame:
+        if not matching_paths(self.spark, self.path):
+            return self.spark.createDataFrame([], self.SCHEMA)
+        return self.spark.read.schema(self.SCHEMA).parquet(self.path)
 
-    @property
-    def log_path(self) -> str:
-        return f"{self.location}/_merged"
+    def holds(self, batch_id: str) -> bool:
+        return bool(self.read().where(F.col("batch_id") == batch_id).take(1))
 
-    def merged(self) -> set[str]:
-        """Ids of the batches merged so far."""
-        if not matching_paths(self.spark, self.log_path):
-            return set()
-        return {r["batch_id"] for r in self.spark.read.parquet(self.log_path).select("batch_id").collect()}
+    def add(self, batch_id: str, version: str | None = None, parts: Sequence[str] = ()) -> None:
+        rows = [(batch_id, version, part) for part in parts or [None]]
+        self.spark.createDataFrame(rows, self.SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
 
-    def append(self, batch_id: str, rows: DataFrame, log: bool = True) -> None:
-        """Merge one batch of typed rows. Rewriting the same batch id replaces only that batch's part.
 
-        With ``log`` false the caller records the batch in its own log.
-        """
-        first = keep_first(rows, self.keys, self.order)
-        first.write.mode("overwrite").parquet(f"{self.parts_path}/batch={batch_id}")
-        if log:
-            self.spark.createDataFrame([(batch_id,)], "batch_id string").write.mode("append").parquet(self.log_path)
-
-    def rows(self) -> DataFrame:
-        """Every stored row of every merged batch (a key may appear in several batches)."""
-        if not matching_paths(self.spark, self.parts_path):
-            return self.spark.createDataFrame([], self.schema)
-        df = self.spark.read.schema(self.schema).option("basePath", self.parts_path).parquet(self.parts_path)
-        return df.select(*self.schema.fieldNames())
+class MergedTable:
+    """A stored clean table: for each key the first row, in the cleaning order, of all merged batches.
+
+    Taking that first row is associative and idempotent, so batches may come in any order and again.
+    ``part`` is a text computed from the key; ``finish`` adds the clean table's further columns; ``totals``
+    sums finished rows by ``part`` and whatever else reports need. Each merge writes new folders and then
+    logs them: a stopped merge leaves the table as it was. Replaced folders stay until you delete them.
+    One merge at a time may write to a table.
+    """
+
+    def __init__(
+        self, spark: SparkSession, location: str, keys: Sequence[str], order: Sequence[str], schema: T.StructType,
+        part: Column, finish: Transform, totals: Transform | None = None,
+    ):
+        self.spark = spark
+        self.location = location.rstrip("/")
+        self.keys = list(keys)
+        self.order = list(order)
+        self.part = F.coalesce(part.cast("string"), F.lit("none"))
+        self.finish = finish
+        self.sum_up = totals
+        self.log = BatchLog(spark, f"{self.location}/_merged")
+        self.empty = finish(spark.createDataFrame([], schema))
+
+    def _current(self) -> DataFrame:
+        """The newest version of each part."""
+        return self.log.read().where("part IS NOT NULL").groupBy("part").agg(F.max("version").alias("version"))
+
+    def _rows(self, current: DataFrame) -> DataFrame:
+        paths = [f"{self.location}/rows/{r.version}/part={r.part}" for r in current.collect()]
+        return self.spark.read.schema(self.empty.schema).parquet(*paths) if paths else self.empty
+
+    def merge(self, batch_id: str, typed: DataFrame) -> None:
+        """Merge a batch of typed rows; one that is merged already changes nothing."""
+        if self.log.holds(batch_id):
+            return
+        new = keep_first(typed, self.keys, self.order)
+        parts = [r.part for r in new.select(self.part.alias("part")).distinct().collect()]
+        if not parts:
+            self.log.add(batch_id)
+            return
+        last = self.log.read().agg(F.max("version")).first()[0] or "0"
+        version = f"{int(last.partition('-')[0]) + 1:012d}-{uuid.uuid4().hex[:8]}"
+        stored = self._rows(self._current().where(F.col("part").isin(parts)))
+        merged = self.finish(keep_first(stored.select(new.columns).union(new), self.keys, self.order))
+        folder = f"{self.location}/rows/{version}"
+        merged.withColumn("part", self.part).write.partitionBy("part").parquet(folder)
+        if self.sum_up:
+            written = self.spark.read.schema(self.empty.schema).parquet(folder).withColumn("part", self.part)
+            self.sum_up(written).withColumn("version", F.lit(version)).write.parquet(f"{self.location}/totals/{version}")
+        self.log.add(batch_id, version, parts)
 
     def table(self) -> DataFrame:
-        """The current content: the first row per key over all batches."""
-        return keep_first(self.rows(), self.keys, self.order)
+        """The clean table as of the last merge."""
+        return self._rows(self._current())
+
+    def totals(self) -> DataFrame:
+        """The totals of every part; a month or day may have rows in several parts."""
+        current = self._current()
+        schema = self.sum_up(self.empty.withColumn("part", self.part)).withColumn("version", F.lit("")).schema
+        paths = [f"{self.location}/totals/{r.version}" for r in current.select("version").distinct().collect()]
+        stored = self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+        return stored.join(current, ["part", "version"], "left_semi").drop("part", "version")
 
 
 def ledger_schema(text_columns: tuple[str, ...]) -> T.StructType:
@@ -92,13 +134,18 @@ PAYROLL_SCHEMA = T.StructType(
 )
 
 
-def ledger_store(spark: SparkSession, location: str, text_columns: tuple[str, ...] = ("description", "category")) -> BatchStore:
-    order = ("date", *text_columns, "type", "amount", "balance")
-    return BatchStore(spark, location, ["transaction_id"], order, ledger_schema(text_columns))
+def id_range(width: int = IDS_PER_RANGE) -> Column:
+    """The part of a transaction id: ids are unique in a clean table, so no part outgrows `width` rows."""
+    return F.expr(f"transaction_id div {width}")
 
 
-def payroll_store(spark: SparkSession, location: str) -> BatchStore:
-    return BatchStore(spark, location, ["employee_id", "pay_date"], clean.PAYROLL_ORDER, PAYROLL_SCHEMA)
+def ledger_table(
+    spark: SparkSession, location: str, text_columns: tuple[str, ...] = ("description", "category"),
+    totals: Transform | None = None, rules: Rules = DEFAULT_RULES, width: int = IDS_PER_RANGE,
+) -> MergedTable:
+    order = ("date", *text_columns, "type", "amount", "balance")
+    finish = lambda rows: clean.finish_ledger(rows, text_columns, rules)
+    return MergedTable(spark, location, ["transaction_id"], order, ledger_schema(text_columns), id_range(width), finish, totals)
 
 
 def upsert_ledger_batches(
@@ -108,158 +155,90 @@ def upsert_ledger_batches(
 
     Batches already merged (by id) are skipped, so a stopped run resumes where it left off.
     """
-    store = ledger_store(spark, location)
-    done = store.merged()
-    text = ("description", "category")
+    ledger = ledger_table(spark, location, rules=rules)
     for batch_id, raw in batches:
-        if batch_id in done:
-            continue
-        store.append(batch_id, clean.typed_ledger_rows(raw, text))
-        done.add(batch_id)
-    return clean.finish_ledger(store.table(), text, rules)
+        ledger.merge(batch_id, clean.typed_ledger_rows(raw))
+    return ledger.table()
 
 
 # --- monthly summary -----------------------------------------------------------------------------
 
-SOURCES = {
-    "bank_main": ("date", ("description", "category")),
-    "card_account": ("date", ("vendor",)),
-    "payroll_runs": ("pay_date", None),
-}
-
-def _null_safe_in(df: DataFrame, other: DataFrame, cols: Sequence[str]) -> DataFrame:
-    cond = None
-    for c in cols:
-        e = df[c].eqNullSafe(other[c])
-        cond = e if cond is None else cond & e
-    return df.join(other, cond, "left_semi")
-
-
 class MonthlySummaryStore:
-    """Stored clean bank, card and payroll rows, per-month measures and the monthly summary."""
+    """Stored clean bank, card and payroll tables, and the monthly summary over them."""
 
     def __init__(self, spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES):
         self.spark = spark
         self.location = location.rstrip("/")
         self.rules = rules
-        self.stores = {
-            "bank_main": ledger_store(spark, f"{self.location}/clean_bank_main"),
-            "card_account": ledger_store(spark, f"{self.location}/clean_card_account", ("vendor",)),
-            "payroll_runs": payroll_store(spark, f"{self.location}/clean_payroll_runs"),
+        self.log = BatchLog(spark, f"{self.location}/_batches")
+        self.summary_path = f"{self.location}/summary"
+        by_month = ["part", month_key("date").alias("month_key")]
+        closing = F.max(F.struct("date", "transaction_id")).alias("closing_line")
+        bank = lambda rows: rows.groupBy(*by_month).agg(*monthly.checking_measures(rules), closing)
+        card = lambda rows: rows.where(F.col("type") == rules.debit_type).groupBy(*by_month).agg(*monthly.card_measures(rules))
+        pay = lambda rows: rows.groupBy("part", month_key("pay_date").alias("month_key")).agg(*monthly.payroll_measures(rules))
+        self.tables = {
+            "bank_main": ledger_table(spark, f"{self.location}/clean_bank_main", totals=bank, rules=rules),
+            "card_account": ledger_table(spark, f"{self.location}/clean_card_account", ("vendor",), card, rules),
+            "payroll_runs": MergedTable(
+                spark, f"{self.location}/clean_payroll_runs", ["employee_id", "pay_date"], clean.PAYROLL_ORDER, PAYROLL_SCHEMA,
+                month_key("pay_date"), clean.finish_payroll, pay,
+            ),
         }
 
-    def measures_path(self, source: str) -> str:
-        return f"{self.location}/months_{source}"
-
-    @property
-    def summary_path(self) -> str:
-        return f"{self.location}/summary"
-
-    @property
-    def log_path(self) -> str:
-        return f"{self.location}/_batches"
-
-    def processed(self) -> set[str]:
-        """Ids of the batches fully applied so far."""
-        if not matching_paths(self.spark, self.log_path):
-            return set()
-        return {r["batch_id"] for r in self.spark.read.parquet(self.log_path).collect()}
-
     def _typed(self, source: str, raw: DataFrame) -> DataFrame:
         if source == "payroll_runs":
             return clean.typed_payroll_rows(raw)
-        return clean.typed_ledger_rows(raw, SOURCES[source][1])
-
-    def _measure(self, source: str, survivors: DataFrame) -> DataFrame:
-        if source == "bank_main":
-            return monthly.monthly_checking_totals(survivors, self.rules)
-        if source == "card_account":
-            return monthly.monthly_card_spend(survivors, self.rules)
-        return monthly.monthly_payroll_totals(survivors, self.rules)
-
-    def _affected_months(self, source: str, batch_keys: DataFrame) -> DataFrame:
-        """Months of every stored row whose key the batch holds: the months whose survivors may change."""
-        store = self.stores[source]
-        date_col = SOURCES[source][0]
-        touched = _null_safe_in(store.rows(), batch_keys, store.keys)
-        return touched.select(month_key(date_col).alias("_month")).distinct()
-
-    def _refresh_measures(self, source: str, month_df: DataFrame) -> None:
-        """Recompute a source's measures for the months in ``month_df`` and replace those months' files."""
-        store = self.stores[source]
-        date_col = SOURCES[source][0]
-        rows = store.rows().withColumn("_month", month_key(date_col))
-        in_months = _null_safe_in(rows, month_df, ["_month"])
-        keys = in_months.select(*store.keys).distinct()
-        survivors = keep_first(_null_safe_in(rows.drop("_month"), keys, store.keys), store.keys, store.order)
-        survivors = survivors.withColumn("_month", month_key(date_col))
-        survivors = _null_safe_in(survivors, month_df, ["_month"]).drop("_month")
-        measures = self._measure(source, survivors)
-        # Every refreshed month gets a row; a month left without lines keeps a row with present = false.
-        base = month_df.withColumnRenamed("_month", "month_key")
-        out = base.join(measures.withColumn("present", F.lit(True)), base.month_key.eqNullSafe(measures.month_key), "left")
-        out = out.select(base.month_key, *[c for c in measures.columns if c != "month_key"], F.coalesce("present", F.lit(False)).alias("present"))
-        # One row per month: a single file per month partition.
-        out.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month_key").parquet(
-            self.measures_path(source)
-        )
-
-    def _read_measures(self, source: str, template: DataFrame) -> DataFrame:
-        schema = T.StructType([f for f in template.schema.fields if f.name != "month_key"] + [T.StructField("present", T.BooleanType())] + [T.StructField("month_key", T.StringType())])
-        if matching_paths(self.spark, self.measures_path(source)):
-            df = self.spark.read.schema(schema).parquet(self.measures_path(source))
-        else:
-            df = self.spark.createDataFrame([], schema)
-        return df.filter("present").drop("present")
+        return clean.typed_ledger_rows(raw, ("vendor",) if source == "card_account" else ("description", "category"))
 
-    def apply(self, batch_id: str, sources: dict[str, DataFrame], processed: set[str] | None = None) -> None:
+    def apply(self, batch_id: str, sources: dict[str, DataFrame]) -> None:
         """Merge one batch (raw rows per source) and bring the stored summary up to date."""
-        if batch_id in (processed if processed is not None else self.processed()):
+        if self.log.holds(batch_id):
             return
-        month_dfs = []
         for source, raw in sources.items():
-            typed = self._typed(source, raw)
-            store = self.stores[source]
-            store.append(batch_id, typed, log=False)
-            batch_keys = keep_first(typed, store.keys, store.order).select(*store.keys)
-            months = self._affected_months(source, batch_keys)
-            self._refresh_measures(source, months)
-            month_dfs.append(months)
-        if month_dfs:
-            touched_df = month_dfs[0]
-            for m in month_dfs[1:]:
-                touched_df = touched_df.unionByName(m)
-            touched = {r["_month"] for r in touched_df.distinct().collect()}
-            if touched:
-                self._refresh_summary(touched)
-        self.spark.createDataFrame([(batch_id,)], "batch_id string").write.mode("append").parquet(self.log_path)
-
-    def _summary_frame(self) -> DataFrame:
-        empty = self.spark.createDataFrame([], "month_key string, date date, transaction_id bigint, category string, amount decimal(18,2), balance decimal(18,2), vendor string, type string, pay_date date")
-        checking = self._read_measures("bank_main", monthly.monthly_checking_totals(empty, self.rules))
-        card = self._read_measures("card_account", monthly.monthly_card_spend(empty, self.rules))
-        pay = self._read_measures("payroll_runs", monthly.monthly_payroll_totals(empty, self.rules))
-        return monthly.summary_from_cash_flow(monthly.monthly_cash_flow(checking, card, pay), self.rules)
-
-    def _refresh_summary(self, touched: set) -> None:
-        """Rewrite the summary months from the earliest touched month on (all months if the null month is touched).
-
-        A touched month that no longer has main-account lines gets a placeholder row, hidden on read.
+            self.tables[source].merge(batch_id, self._typed(source, raw))
+        self._refresh_summary()
+        self.log.add(batch_id)
+
+    def _months(self, source: str) -> DataFrame:
+        """A source's measures per month, from the totals of all parts."""
+        totals = self.tables[source].totals()
+        sums = [money_sum(c).alias(c) for c in totals.columns if c not in ("month_key", "month_end_balance", "closing_line")]
+        if source == "bank_main":
+            sums.append(F.max_by("month_end_balance", "closing_line").alias("month_end_balance"))
+        return totals.groupBy("month_key").agg(*sums)
+
+    def _computed(self) -> DataFrame:
+        flow = monthly.monthly_cash_flow(*map(self._months, ("bank_main", "card_account", "payroll_runs")))
+        return monthly.summary_from_cash_flow(flow, self.rules)
+
+    def _refresh_summary(self) -> None:
+        """Rewrite the months whose summary differs from the stored one.
+
+        A month that no longer has main-account lines gets a placeholder row, hidden on read.
         """
-        new = self._summary_frame().withColumn("_present", F.lit(True))
-        gone = self.spark.createDataFrame([(m,) for m in touched], "month_key string").join(new, "month_key", "left_anti")
-        out = new.unionByName(gone, allowMissingColumns=True).withColumn("_present", F.coalesce("_present", F.lit(False)))
-        if None not in touched:
-            out = out.filter(F.col("month_key") >= F.lit(min(touched)))
-        out.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month_key").parquet(
-            self.summary_path
+        new = self._computed()
+        old = self._stored(new.schema)
+        differing = new.exceptAll(old).union(old.exceptAll(new)).select("month_key").distinct()
+        months = self.spark.createDataFrame(differing.collect(), "month_key string")
+        same = months.month_key.eqNullSafe(new.month_key)
+        columns = [new[c] for c in new.columns if c != "month_key"]
+        changed = months.join(new.withColumn("_present", F.lit(True)), same, "left").select(
+            months.month_key, *columns, F.coalesce("_present", F.lit(False)).alias("_present")
         )
+        # One row per month: a single file per month partition.
+        writer = changed.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("month_key").parquet(self.summary_path)
+
+    def _stored(self, schema: T.StructType) -> DataFrame:
+        if not matching_paths(self.spark, self.summary_path):
+            return self.spark.createDataFrame([], schema)
+        full = T.StructType([*schema.fields, T.StructField("_present", T.BooleanType())])
+        return self.spark.read.schema(full).parquet(self.summary_path).where("_present").select(schema.names)
 
     def summary(self) -> DataFrame:
-        """The stored monthly summary, in its contract column order."""
-        schema = self._summary_frame().withColumn("_present", F.lit(True)).schema
-        df = self.spark.read.schema(schema).parquet(self.summary_path)
-        return df.filter("_present").select(*monthly.SUMMARY_COLUMNS)
+        """The stored monthly summary."""
+        return self._stored(self._computed().schema)
 
 
 def incremental_monthly_summary(
@@ -267,8 +246,6 @@ def incremental_monthly_summary(
 ) -> DataFrame:
     """Apply batches of raw bank, card and payroll rows in order; return the stored monthly summary."""
     store = MonthlySummaryStore(spark, location, rules)
-    done = store.processed()
     for batch_id, sources in batches:
-        store.apply(batch_id, sources, done)
-        done.add(batch_id)
+        store.apply(batch_id, sources)
     return store.summary()

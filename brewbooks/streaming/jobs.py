@@ -1,11 +1,10 @@
 """Streaming ingest of the exports with Structured Streaming.
 
-Each export is read as an append-only file stream. Every micro-batch is merged into a
-``BatchStore`` under the micro-batch id; Spark's checkpoint records which files each id covered, so a
-restarted query replays an unfinished id with the same files and rewrites the same part: nothing is
-lost or counted twice. Derived tables (hourly till revenue, daily cash totals, the monthly summary)
-are refreshed after each micro-batch for the days or months it touches only, from the first row per
-key over everything seen so far, so a repeated id counts once however late its copy arrives.
+Each export is read as an append-only file stream. Every micro-batch is merged into a ``MergedTable``
+under the micro-batch id; Spark's checkpoint records which files each id covered, so a restarted query
+replays an unfinished id with the same files: nothing is lost or counted twice. A merge also renews the
+totals per hour, day or month of the parts that it touches, from one row per key over everything seen so
+far, so a repeated id counts once however late its copy arrives. Results combine these totals.
 """
 
 from __future__ import annotations
@@ -13,19 +12,18 @@ from __future__ import annotations
 import json
 import os
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from brewbooks.config import CARD, DEFAULT_RULES, MAIN, SECONDARY, Rules
-from brewbooks.functions import keep_first
+from brewbooks.functions import money_sum
 from brewbooks.operators import clean
 from brewbooks.operators.accounts import money_in, money_out
-from brewbooks.plans.incremental import BatchStore, MonthlySummaryStore, _null_safe_in, ledger_schema, ledger_store
+from brewbooks.plans.incremental import MergedTable, MonthlySummaryStore, id_range, ledger_table
 from brewbooks.sources import EXPORTS, Warehouse, typed_export
-from brewbooks.sources.tables import matching_paths
 
 TILL_SCHEMA = T.StructType(
     [
@@ -80,38 +78,6 @@ def _run(stream: DataFrame, handler: Callable[[DataFrame, str], None], checkpoin
     query.awaitTermination()
 
 
-def refresh_by_day(
-    store: BatchStore,
-    batch_keys: DataFrame,
-    day_col: str,
-    aggregate: Callable[[DataFrame], DataFrame],
-    out_path: str,
-) -> None:
-    """Recompute ``aggregate`` for the days whose surviving rows the batch may change; replace those days.
-
-    ``aggregate`` maps survivor rows to result rows carrying ``day_col``. A day left without rows is
-    written as a placeholder with ``present`` false.
-    """
-    rows = store.rows()
-    touched = _null_safe_in(rows, batch_keys, store.keys).select(F.col(day_col).alias("_day")).filter("_day IS NOT NULL").distinct()
-    by_day = rows.withColumn("_day", F.col(day_col))
-    keys = _null_safe_in(by_day, touched, ["_day"]).select(*store.keys).distinct()
-    survivors = keep_first(_null_safe_in(rows, keys, store.keys), store.keys, store.order)
-    survivors = _null_safe_in(survivors.withColumn("_day", F.col(day_col)), touched, ["_day"]).drop("_day")
-    result = aggregate(survivors).withColumn("present", F.lit(True))
-    empty_days = touched.join(result.select(F.col(day_col).alias("_day")).distinct(), "_day", "left_anti")
-    placeholders = empty_days.select(F.col("_day").alias(day_col), F.lit(False).alias("present"))
-    out = result.unionByName(placeholders, allowMissingColumns=True)
-    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(day_col).parquet(out_path)
-
-
-def _read_present(spark: SparkSession, path: str, schema: T.StructType, columns: Sequence[str]) -> DataFrame:
-    full = T.StructType(schema.fields + [T.StructField("present", T.BooleanType())])
-    if not matching_paths(spark, path):  # no line has arrived yet
-        return spark.createDataFrame([], full).select(*columns)
-    return spark.read.schema(full).parquet(path).filter("present").select(*columns)
-
-
 # --- ledger ingest --------------------------------------------------------------------------------
 
 def stream_ledger_ingest(
@@ -120,37 +86,24 @@ def stream_ledger_ingest(
 ) -> DataFrame:
     """Stream the main ledger into a deduplicated clean table; return the table once the stream is drained."""
     location, checkpoint = _run_dirs(spark, "stream_ledger_ingest", location, checkpoint)
-    text = ("description", "category")
-    store = ledger_store(spark, location)
+    ledger = ledger_table(spark, location, rules=rules)
 
-    def merge(batch: DataFrame, epoch: str) -> None:
-        store.append(epoch, clean.typed_ledger_rows(batch, text))
+    def merge(batch: DataFrame, batch_id: str) -> None:
+        ledger.merge(batch_id, clean.typed_ledger_rows(batch))
 
     _run(read_export_stream(spark, exports_dir, "bank_main", max_files_per_trigger), merge, checkpoint)
-    return clean.finish_ledger(store.table(), text, rules)
+    return ledger.table()
 
 
 # --- till revenue per day, hour and shop ----------------------------------------------------------
 
-HOURLY_SCHEMA = T.StructType(
-    [
-        T.StructField("hour", T.IntegerType()),
-        T.StructField("store_id", T.IntegerType()),
-        T.StructField("lines", T.LongType()),
-        T.StructField("units", T.LongType()),
-        T.StructField("revenue", T.DecimalType(18, 2)),
-        T.StructField("transaction_date", T.DateType()),
-    ]
-)
+HOUR = ["transaction_date", "hour", "store_id"]
 
 
-def hourly_revenue(survivors: DataFrame) -> DataFrame:
-    """Till lines per sale day, hour and shop over clean lines with a date and an hour."""
-    lines = clean.finish_till(survivors).filter(F.col("transaction_date").isNotNull() & F.col("hour").isNotNull())
-    return lines.groupBy("transaction_date", "hour", "store_id").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.sum("transaction_qty").cast("bigint").alias("units"),
-        F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(18,2)").alias("revenue"),
+def hourly_revenue(lines: DataFrame) -> DataFrame:
+    """Per part, sale day, hour and shop: lines, units and revenue of clean till lines with a date and an hour."""
+    return lines.where("transaction_date IS NOT NULL AND hour IS NOT NULL").groupBy("part", *HOUR).agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("transaction_qty").alias("units"), money_sum("revenue").alias("revenue")
     )
 
 
@@ -160,31 +113,23 @@ def stream_till_hourly_revenue(
 ) -> DataFrame:
     """Stream till lines and keep revenue per day, hour and shop current; return it once drained."""
     location, checkpoint = _run_dirs(spark, "stream_till_hourly_revenue", location, checkpoint)
-    store = BatchStore(spark, f"{location}/clean_till_lines", ["transaction_id"], clean.TILL_ORDER, TILL_SCHEMA)
-    out_path = f"{location}/hourly"
+    sales = MergedTable(
+        spark, location, ["transaction_id"], clean.TILL_ORDER, TILL_SCHEMA, id_range(), clean.finish_till, hourly_revenue
+    )
 
-    def merge(batch: DataFrame, epoch: str) -> None:
-        typed = clean.typed_till_rows(batch)
-        store.append(epoch, typed)
-        keys = typed.select("transaction_id").distinct()
-        refresh_by_day(store, keys, "transaction_date", hourly_revenue, out_path)
+    def merge(batch: DataFrame, batch_id: str) -> None:
+        sales.merge(batch_id, clean.typed_till_rows(batch))
 
     _run(read_export_stream(spark, exports_dir, "till_lines", max_files_per_trigger), merge, checkpoint)
-    columns = ["transaction_date", "hour", "store_id", "lines", "units", "revenue"]
-    return _read_present(spark, out_path, HOURLY_SCHEMA, columns)
+    return sales.totals().groupBy(*HOUR).agg(
+        F.sum("lines").alias("lines"),
+        F.sum("units").alias("units"),
+        F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(18,2)").alias("revenue"),
+    )
 
 
 # --- daily cash per account -----------------------------------------------------------------------
 
-DAILY_SCHEMA = T.StructType(
-    [
-        T.StructField("lines", T.LongType()),
-        T.StructField("money_in", T.DecimalType(18, 2)),
-        T.StructField("money_out", T.DecimalType(18, 2)),
-        T.StructField("date", T.DateType()),
-    ]
-)
-
 LEDGER_STREAMS = {
     MAIN: ("bank_main", ("description", "category")),
     SECONDARY: ("bank_secondary", ("description", "category")),
@@ -192,12 +137,11 @@ LEDGER_STREAMS = {
 }
 
 
-def daily_cash(text: tuple[str, ...], rules: Rules) -> Callable[[DataFrame], DataFrame]:
-    def aggregate(survivors: DataFrame) -> DataFrame:
-        rows = clean.finish_ledger(survivors, text, rules).filter(F.col("date").isNotNull())
-        return rows.groupBy("date").agg(F.count(F.lit(1)).alias("lines"), money_in().alias("money_in"), money_out().alias("money_out"))
-
-    return aggregate
+def daily_cash(lines: DataFrame) -> DataFrame:
+    """Per part and day: lines, money in and money out of a clean ledger."""
+    return lines.where("date IS NOT NULL").groupBy("part", "date").agg(
+        F.count(F.lit(1)).alias("lines"), money_in().alias("money_in"), money_out().alias("money_out")
+    )
 
 
 def stream_daily_cash_totals(
@@ -208,23 +152,16 @@ def stream_daily_cash_totals(
     location, checkpoint = _run_dirs(spark, "stream_daily_cash_totals", location, checkpoint)
     results = []
     for account, (name, text) in LEDGER_STREAMS.items():
-        order = ("date", *text, "type", "amount", "balance")
-        store = BatchStore(spark, f"{location}/clean_{name}", ["transaction_id"], order, ledger_schema(text))
-        out_path = f"{location}/daily_{name}"
-        aggregate = daily_cash(text, rules)
+        ledger = ledger_table(spark, f"{location}/clean_{name}", text, daily_cash, rules)
 
-        def merge(batch: DataFrame, epoch: str, store=store, text=text, out_path=out_path, aggregate=aggregate) -> None:
-            typed = clean.typed_ledger_rows(batch, text)
-            store.append(epoch, typed)
-            refresh_by_day(store, typed.select("transaction_id").distinct(), "date", aggregate, out_path)
+        def merge(batch: DataFrame, batch_id: str, ledger=ledger, text=text) -> None:
+            ledger.merge(batch_id, clean.typed_ledger_rows(batch, text))
 
         _run(read_export_stream(spark, exports_dir, name, max_files_per_trigger), merge, f"{checkpoint}/{name}")
-        daily = _read_present(spark, out_path, DAILY_SCHEMA, ["date", "lines", "money_in", "money_out"])
-        results.append(daily.select(F.lit(account).alias("account_name"), "date", "lines", "money_in", "money_out"))
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out
+        results.append(ledger.totals().select(F.lit(account).alias("account_name"), "*"))
+    return results[0].union(results[1]).union(results[2]).groupBy("account_name", "date").agg(
+        F.sum("lines").alias("lines"), money_sum("money_in").alias("money_in"), money_sum("money_out").alias("money_out")
+    )
 
 
 # --- shortage alerts ------------------------------------------------------------------------------

@@ -116,9 +116,47 @@ def test_upsert_in_any_order_equals_clean_ledger(spark, small_dir, tmp_path):
     assert rows(forward) == expected
     backward = incremental.upsert_ledger_batches(spark, list(reversed(batches)), str(tmp_path / "b"))
     assert rows(backward) == expected
-    store = incremental.ledger_store(spark, str(tmp_path / "a"))
-    store.append(batches[0][0], incremental.clean.typed_ledger_rows(batches[0][1], ("description", "category")))
-    assert rows(incremental.clean.finish_ledger(store.table(), ("description", "category"))) == expected
+    ledger = incremental.ledger_table(spark, str(tmp_path / "a"))
+    assert ledger.table().columns == jobs.clean_main(spark, small_dir).columns
+    ledger.merge("first batch again", incremental.clean.typed_ledger_rows(batches[0][1]))
+    assert rows(ledger.table()) == expected
+
+
+def _typed_lines(spark, lines):
+    values = [(i, "2024-01-02", text, "Sales", "Credit", 1.0, 5.0) for i, text in lines]
+    raw = spark.createDataFrame(values, "transaction_id long, date string, description string, category string, type string, amount double, balance double")
+    return incremental.clean.typed_ledger_rows(raw)
+
+
+def test_a_batch_rewrites_only_the_id_ranges_it_has_rows_for(spark, tmp_path):
+    count = lambda lines: lines.groupBy("part", "date").agg(F.count("*").alias("n"))
+    ledger = incremental.ledger_table(spark, str(tmp_path), totals=count, width=10)
+    files = lambda: {r.transaction_id: r.f for r in ledger.table().select("transaction_id", F.input_file_name().alias("f")).collect()}
+    ledger.merge("a", _typed_lines(spark, [(1, "b"), (15, "b"), (-25, "b"), (None, "b")]))
+    before = files()
+    ledger.merge("b", _typed_lines(spark, [(15, "a"), (16, "a"), (None, "c")]))
+    after = files()
+    assert {i for i in before if before[i] == after[i]} == {1, -25}
+    assert {r.transaction_id: r.description for r in ledger.table().collect()} == {1: "b", 15: "a", 16: "a", -25: "b", None: "b"}
+    assert sum(r.n for r in ledger.totals().collect()) == 5
+    ledger.merge("none", _typed_lines(spark, [(1, "b")]).limit(0))
+    assert files() == after
+
+
+def test_a_stopped_merge_changes_nothing_and_damage_is_an_error(spark, tmp_path):
+    ledger = incremental.ledger_table(spark, str(tmp_path))
+    ledger.merge("a", _typed_lines(spark, [(1, "b")]))
+    add, ledger.log.add = ledger.log.add, lambda *_: 1 / 0
+    with pytest.raises(ZeroDivisionError):
+        ledger.merge("b", _typed_lines(spark, [(1, "a"), (2, "a")]))
+    ledger.log.add = add
+    assert [r.description for r in ledger.table().collect()] == ["b"]
+    ledger.merge("b", _typed_lines(spark, [(1, "a"), (2, "a")]))
+    assert [r.description for r in ledger.table().collect()] == ["a", "a"]
+    for file in tmp_path.glob("rows/*/part=0/*.parquet"):
+        file.write_bytes(b"damaged for the test")
+    with pytest.raises(Exception, match="(?i)parquet"):
+        ledger.table().collect()
 
 
 def test_incremental_summary_equals_full_rebuild(spark, small_dir, tmp_path):
@@ -131,6 +169,11 @@ def test_incremental_summary_equals_full_rebuild(spark, small_dir, tmp_path):
     batches = [(b, {s: d[b] for s, d in per.items() if b in d}) for b in names]
     got = incremental.incremental_monthly_summary(spark, batches, str(tmp_path / "s"))
     assert rows(got) == rows(jobs.fact_monthly_summary(spark, small_dir))
+    written = {p: p.stat().st_mtime_ns for p in (tmp_path / "s" / "summary").glob("month_key=*/*.parquet")}
+    store = incremental.MonthlySummaryStore(spark, str(tmp_path / "s"))
+    latest = max(names[:-1])
+    store.apply("latest year again", {s: d[latest] for s, d in per.items() if latest in d})
+    assert {p: p.stat().st_mtime_ns for p in (tmp_path / "s" / "summary").glob("month_key=*/*.parquet")} == written
 
 
 def test_stream_restart_neither_loses_nor_repeats(spark, small_dir, tmp_path):
@@ -148,6 +191,18 @@ def test_stream_restart_neither_loses_nor_repeats(spark, small_dir, tmp_path):
     assert rows(again) == rows(jobs.clean_main(spark, small_dir))
 
 
+def test_hourly_and_daily_streams_give_the_batch_result(spark, small_dir, tmp_path):
+    hours = jobs.clean_till(spark, small_dir).where("transaction_date IS NOT NULL AND hour IS NOT NULL").groupBy(*streams.HOUR).agg(
+        F.count("*"), F.sum("transaction_qty"), F.coalesce(F.sum("revenue"), F.lit(0))
+    )
+    days = jobs.daily_account_balance(spark, small_dir).select("account_name", "date", "lines", "money_in", "money_out")
+    for run in range(2):
+        place = str(tmp_path / "hours"), str(tmp_path / "hours-checkpoint")
+        assert rows(streams.stream_till_hourly_revenue(spark, small_dir, *place)) == rows(hours)
+        place = str(tmp_path / "days"), str(tmp_path / "days-checkpoint")
+        assert rows(streams.stream_daily_cash_totals(spark, small_dir, *place)) == rows(days)
+
+
 def test_streams_give_the_batch_result_and_a_new_checkpoint_repeats_nothing(spark, small_dir, tmp_path):
     alerts = rows(jobs.shortage_detection(spark, small_dir).where("needs_ai_suggestion").select("month_key", "shortage_flag"))
     for checkpoint in ("first", "second"):
