@@ -219,14 +219,15 @@ class MonthlySummaryStore:
         """
         new = self._computed()
         old = self._stored(new.schema)
-        differing = new.exceptAll(old).union(old.exceptAll(new)).select("month_key").distinct()
-        months = self.spark.createDataFrame(differing.collect(), "month_key string")
-        same = months.month_key.eqNullSafe(new.month_key)
-        columns = [new[c] for c in new.columns if c != "month_key"]
-        changed = months.join(new.withColumn("_present", F.lit(True)), same, "left").select(
-            months.month_key, *columns, F.coalesce("_present", F.lit(False)).alias("_present")
+        fresh = new.select(F.col("month_key").alias("_month"), F.struct("*").alias("_new"))
+        stored = old.select(F.col("month_key").alias("_stored_month"), F.struct("*").alias("_old"))
+        both = fresh.join(stored, F.col("_month").eqNullSafe(F.col("_stored_month")), "full_outer")
+        changed = both.where(~F.col("_new").eqNullSafe(F.col("_old"))).select(
+            F.coalesce("_month", "_stored_month").alias("month_key"),
+            *[F.col(f"_new.{c}") for c in new.columns if c != "month_key"],
+            F.col("_new").isNotNull().alias("_present"),
         )
-        # One row per month: a single file per month partition.
+        # One row per month: a single file per month partition. Spark replaces these once all is read.
         writer = changed.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("month_key").parquet(self.summary_path)
 
