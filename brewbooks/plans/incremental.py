@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,23 +78,26 @@ class MergedTable:
         """The newest version of each part."""
         return self.log.read().where("part IS NOT NULL").groupBy("part").agg(F.max("version").alias("version"))
 
-    def _rows(self, current: DataFrame) -> DataFrame:
-        paths = [f"{self.location}/rows/{r.version}/part={r.part}" for r in current.collect()]
+    def _rows(self, versions: dict[str, str]) -> DataFrame:
+        paths = [f"{self.location}/rows/{version}/part={part}" for part, version in versions.items()]
         return self.spark.read.schema(self.empty.schema).parquet(*paths) if paths else self.empty
 
     def merge(self, batch_id: str, typed: DataFrame) -> None:
         """Merge a batch of typed rows; one that is merged already changes nothing."""
-        if self.log.holds(batch_id):
+        parts = [r.part for r in typed.select(self.part.alias("part")).distinct().collect()]
+        again = F.col("batch_id") == batch_id
+        logged = self.log.read().where(again | F.col("part").isin(parts)).groupBy("part")
+        known = logged.agg(F.max("version").alias("version"), F.max(again).alias("merged")).collect()
+        if any(r.merged for r in known):
             return
-        new = keep_first(typed, self.keys, self.order)
-        parts = [r.part for r in new.select(self.part.alias("part")).distinct().collect()]
         if not parts:
             self.log.add(batch_id)
             return
-        last = self.log.read().agg(F.max("version")).first()[0] or "0"
-        version = f"{int(last.partition('-')[0]) + 1:012d}-{uuid.uuid4().hex[:8]}"
-        stored = self._rows(self._current().where(F.col("part").isin(parts)))
-        merged = self.finish(keep_first(stored.select(new.columns).union(new), self.keys, self.order))
+        versions = {r.part: r.version for r in known}
+        newest = max((int(v.partition("-")[0]) for v in versions.values()), default=0)
+        version = f"{newest + 1:012d}-{uuid.uuid4().hex[:8]}"
+        stored = self._rows(versions).select(typed.columns)
+        merged = self.finish(keep_first(stored.union(typed), self.keys, self.order))
         folder = f"{self.location}/rows/{version}"
         merged.withColumn("part", self.part).write.partitionBy("part").parquet(folder)
         if self.sum_up:
@@ -103,7 +107,7 @@ class MergedTable:
 
     def table(self) -> DataFrame:
         """The clean table as of the last merge."""
-        return self._rows(self._current())
+        return self._rows({r.part: r.version for r in self._current().collect()})
 
     def totals(self) -> DataFrame:
         """The totals of every part; a month or day may have rows in several parts."""
@@ -195,8 +199,8 @@ class MonthlySummaryStore:
         """Merge one batch (raw rows per source) and bring the stored summary up to date."""
         if self.log.holds(batch_id):
             return
-        for source, raw in sources.items():
-            self.tables[source].merge(batch_id, self._typed(source, raw))
+        with ThreadPoolExecutor(len(self.tables)) as pool:  # the tables don't depend on each other
+            list(pool.map(lambda s: self.tables[s].merge(batch_id, self._typed(s, sources[s])), sources))
         self._refresh_summary()
         self.log.add(batch_id)
 
