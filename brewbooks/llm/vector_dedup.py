@@ -81,7 +81,9 @@ def _links_in_block(least: float):
         links = linked @ copies[~ask]
         left, right = ids[ask].copy(), ids[~ask].copy()
         top = np.iinfo(np.int64).max
-        rows = np.flatnonzero(linked.sum(axis=1) > 1)
+        # most vectors link only with themselves, and only in the block that holds them
+        hits = linked.sum(axis=1)
+        rows = np.flatnonzero((hits > 1) | ((hits == 1) & (right[linked.argmax(axis=1)] != left)))
         some = linked[rows]
         while len(rows):
             now = np.minimum(left[rows], np.where(some, right, top).min(axis=1))

@@ -41,6 +41,16 @@ def test_links_equal_brute_force(spark):
     assert near_duplicate_vectors(vectors.limit(0)).count() == 0
 
 
+def test_lone_pairs_share_a_component_in_any_block(spark):
+    rng = np.random.default_rng(6)
+    bases = rng.normal(size=(40, 8))
+    rows = [(i, (bases[i % 40] + rng.normal(size=8) * 0.001).tolist(), 1) for i in range(80)]
+    vectors = spark.createDataFrame(rows, SCHEMA)
+    expected = [(i, 1, i % 40, i < 40) for i in range(80)]
+    for block in (2048, 7):
+        assert sorted(map(tuple, near_duplicate_vectors(vectors, cells=2, block=block).collect())) == expected
+
+
 def test_top_k_equals_brute_force(spark):
     vectors = spark.createDataFrame(_rows(), SCHEMA).selectExpr("*", "1 AS weights", "2 AS asks").repartition(3)
     whole = {r.vec_id: [math.floor(1024 * x) for x in r.embedding] for r in vectors.collect() if _usable(r.embedding)}
