@@ -64,7 +64,7 @@ def exact_top_k(
     """(query_id, rank, vec_id, score): the k highest inner products of each query with all other vectors.
 
     `vectors` has vec_id and embedding; `queries` is a condition on its columns that picks the query
-    rows. Components count as ``floor(scale * x)``, so scores are exact integers (they must fit a long).
+    rows, but not the candidates. Components count as ``floor(scale * x)``, so scores are exact integers (they must fit a long).
     Ties go to the smaller vec_id; a query with fewer than k others gets all. A vector takes no part if
     it or its vec_id is null or if a component is null, NaN or infinite. A missing component counts as
     zero. Rows that repeat a vec_id and vector count once; of one vec_id with different vectors, each
@@ -72,12 +72,13 @@ def exact_top_k(
     block of queries and a block of candidates at a time; only k rows per query leave a block.
     """
     usable = (
-        vectors.where(queries + " IS NOT NULL AND vec_id IS NOT NULL AND embedding IS NOT NULL")
-        .withColumn("asks", F.expr(queries))
+        vectors.where("vec_id IS NOT NULL AND embedding IS NOT NULL")
+        .withColumn("asks", F.expr(f"coalesce(({queries}), false)"))
         .selectExpr("CAST(vec_id AS long) AS vec_id", "asks", "CAST(embedding AS array<double>) AS embedding")
         .where("forall(embedding, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('Infinity'))")
         .select("vec_id", "asks", F.expr(f"transform(embedding, x -> CAST(floor({scale} * x) AS long))").alias("weights"))
-        .distinct()
+        .groupBy("vec_id", "weights")
+        .agg(F.max("asks").alias("asks"))
     )
     totals = usable.agg(F.count_if("asks").alias("asked"), F.count("*").alias("held")).first()
     query_blocks, blocks = -(-totals.asked // query_block) or 1, -(-totals.held // block) or 1

@@ -61,3 +61,10 @@ def test_top_k_equals_brute_force(spark):
     for blocks in ({}, {"query_block": 3, "block": 20}):
         assert sorted(map(tuple, exact_top_k(vectors, "vec_id % 20 = 0", **blocks).collect())) == sorted(expected)
     assert exact_top_k(vectors.limit(0), "vec_id % 20 = 0").count() == 0
+
+
+def test_the_condition_picks_queries_and_no_candidates(spark):
+    vectors = spark.createDataFrame([(0, [1.0], 3), (1, [2.0], None), (2, [3.0], 4), (2, [3.0], 3), (10, [4.0], 3)], SCHEMA)
+    for condition in ("label = 3 AND vec_id % 10 = 0", "vec_id % 10 = 0 AND label = 3 OR label = 7"):
+        found = exact_top_k(vectors, condition).where("query_id = 0").orderBy("rank").collect()
+        assert [r.vec_id for r in found] == [10, 2, 1]
