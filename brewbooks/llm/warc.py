@@ -36,6 +36,10 @@ def _page_id(urn: str | None) -> int | None:
     return int(number) if number else None
 
 
+def _sha1(payload: bytes) -> str:
+    return base64.b32encode(hashlib.sha1(payload).digest()).decode()
+
+
 def _record(row: dict, date: str) -> bytes:
     """A WARC record. A revisit has the response's headers, which keep the payload's length, but no payload."""
     payload = (row["html"] or "").encode("utf-8", "surrogatepass")
@@ -47,7 +51,7 @@ def _record(row: dict, date: str) -> bytes:
         f"WARC-Type: {row['record_type']}",
         f"WARC-Record-ID: {_urn(row['page_id'])}",
         f"WARC-Date: {date}",
-        f"WARC-Payload-Digest: sha1:{base64.b32encode(hashlib.sha1(payload).digest()).decode()}",
+        f"WARC-Payload-Digest: sha1:{_sha1(payload)}",
         "Content-Type: application/http; msgtype=response",
         f"Content-Length: {len(block)}",
     ]
@@ -139,6 +143,8 @@ def _frames(file) -> Iterator[bytes]:
             yield b"".join(parts)
             waiting = frame.unused_data
             frame, parts = decompressor.decompressobj(), []
+    if parts:
+        raise ValueError("the archive ends inside a record")
 
 
 def _fields(head: bytes) -> dict[str, str]:
@@ -150,12 +156,15 @@ def _parse(record: bytes) -> dict:
     warc = _fields(head)
     http, _, payload = block[: int(warc["Content-Length"])].partition(b"\r\n\r\n")
     revisits = warc["WARC-Type"] == "revisit"
+    size, digest = int(_fields(http)["Content-Length"]), warc["WARC-Payload-Digest"].removeprefix("sha1:")
+    if not revisits and (len(payload), _sha1(payload)) != (size, digest):
+        raise ValueError(f"the payload of {warc['WARC-Record-ID']} is not what its headers say")
     return {
         "page_id": _page_id(warc["WARC-Record-ID"]),
         "url": warc.get("WARC-Target-URI"),
         "payload": None if revisits else payload,
-        "payload_bytes": int(_fields(http)["Content-Length"]),
-        "payload_digest": warc["WARC-Payload-Digest"].removeprefix("sha1:"),
+        "payload_bytes": size,
+        "payload_digest": digest,
         "record_type": warc["WARC-Type"],
         "refers_to": _page_id(warc.get("WARC-Refers-To")),
     }
@@ -193,6 +202,9 @@ def _read(folder: str, payloads: bool):
 
 
 def read_archives(folder: str, files: DataFrame, *, payloads: bool = True) -> DataFrame:
-    """The archived records. A revisit has no payload of its own; `payloads` false leaves out the others'."""
+    """The archived records. A revisit has no payload of its own; `payloads` false leaves out the others'.
+
+    Fails if a payload differs from the length or digest in its headers.
+    """
     spread = files.select("name").repartition(max(1, files.count()))
     return spread.mapInArrow(_read(folder, payloads), _READ)

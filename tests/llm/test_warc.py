@@ -1,7 +1,9 @@
 import base64
 import hashlib
 
-from brewbooks.llm.warc import read_archives, write_archives
+import pytest
+
+from brewbooks.llm.warc import _parse, _record, read_archives, write_archives
 
 
 def test_round_trip_and_revisits(spark):
@@ -28,3 +30,13 @@ def test_short_payloads_may_stay_responses_and_no_pages_give_no_records(spark):
     pages = spark.createDataFrame([(1, "a", "same"), (2, "b", "same")], "page_id long, url string, html string")
     assert {r.record_type for r in read_archives(*write_archives(pages, revisit_from=5)).collect()} == {"response"}
     assert read_archives(*write_archives(pages.limit(0))).count() == 0
+
+
+def test_damaged_payloads_are_refused():
+    row = {"page_id": 1, "url": "a", "html": "<p>whole</p>", "record_type": "response", "refers_to": None}
+    record = _record(row, "1970-01-01T00:00:00Z")
+    assert _parse(record)["payload"] == b"<p>whole</p>"
+    # damaged on purpose for this test
+    for damaged in (record.replace(b"whole", b"whale"), record[:-10]):
+        with pytest.raises(ValueError, match="headers"):
+            _parse(damaged)
