@@ -1,15 +1,17 @@
 """Toxicity by compression distance.
 
-Two Zstandard dictionaries are trained, one on ordinary text and one on what sets toxic text apart. A
+Two Zstandard dictionaries are learned, one of ordinary words and one of what sets toxic text apart. A
 window of text that gets shorter with the second one as well says something that toxic texts say. How
-much shorter counts as toxic is calibrated on labelled texts that no dictionary has seen.
+much shorter counts as toxic is calibrated on labelled texts that no dictionary has seen. Words are
+compressed as digests of one length: so a short word saves as much as a long one, and shared syllables
+save nothing.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -29,14 +31,18 @@ def _words(text: str) -> list[str]:
     return _WORDS(text.lower())
 
 
+def _digests(words: Iterable[str]) -> bytes:
+    return b"".join(map(xxhash.xxh3_128_digest, words))
+
+
 def _pieces(word: str) -> set[str]:
-    """Five-character pieces of a word and the spaces around it."""
+    """A word with the spaces around it, whole and in pieces of five characters; none if it is shorter."""
     padded = f" {word} "
-    return {padded[i : i + 5] for i in range(len(padded) - 4)}
+    return {padded, *(padded[i : i + 5] for i in range(len(padded) - 4))} if len(padded) > 4 else set()
 
 
 def _telling(toxic: Sequence[list[str]], ordinary: Sequence[list[str]], share: float, ratio: float) -> set[str]:
-    """Pieces of words that at least `share` of the toxic texts use, and `ratio` times as often as others do."""
+    """Words and pieces of words that at least `share` of the toxic texts use, and `ratio` times as often as others do."""
 
     def counts(texts: Sequence[list[str]]) -> Counter:
         words, pieces = Counter(w for text in texts for w in set(text)), Counter()
@@ -53,12 +59,10 @@ def _telling(toxic: Sequence[list[str]], ordinary: Sequence[list[str]], share: f
     }
 
 
-def _trained(size: int, samples: list[bytes], segment: int) -> bytes:
-    """A dictionary's bytes; the samples' end if they are too few to train on."""
-    try:
-        return zstandard.train_dictionary(size, samples, k=segment, d=6).as_bytes()
-    except zstandard.ZstdError:
-        return b"".join(samples)[-size:]
+def _dictionary(texts: Sequence[list[str]], words: int) -> bytes:
+    """Digests of the words that most texts use; the commonest stand last, where they are cheapest to refer to."""
+    common = Counter(word for text in texts for word in dict.fromkeys(text)).most_common(words)
+    return _digests(word for word, _ in reversed(common))
 
 
 @dataclass
@@ -76,9 +80,9 @@ class CompressionDistance:
         return {"ordinary": self.ordinary, "toxic": self.toxic, "weights": self.weights, "_lengths": None}
 
     def features(self, text: str) -> list[float]:
-        """1, the three largest savings of a window, and the log of the number of windows."""
+        """1, the roots of the three largest savings in percent of a window, and the log of the number of windows."""
         if self._lengths is None:
-            # matches of six bytes or more, so that common syllables save nothing; no headers
+            # no headers, and no matches by chance
             how = zstandard.ZstdCompressionParameters.from_level(
                 3, format=zstandard.FORMAT_ZSTD1_MAGICLESS, write_content_size=False, write_dict_id=False, min_match=6
             )
@@ -90,8 +94,9 @@ class CompressionDistance:
             ]
         plain, telling = self._lengths
         words = _words(text)
-        windows = [f" {' '.join(words[i : i + _WINDOW])} ".encode() for i in range(0, len(words), _WINDOW)]
-        saved = sorted((len(plain(w)) - len(telling(w)) for w in windows), reverse=True)[:3]
+        windows = [_digests(words[i : i + _WINDOW]) for i in range(0, len(words), _WINDOW)]
+        # roots, because a window's first telling word says more than its next
+        saved = sorted((max(0.0, 100 * (1 - len(telling(w)) / len(plain(w)))) ** 0.5 for w in windows), reverse=True)[:3]
         return [1.0, *saved, *[0.0] * (3 - len(saved)), float(np.log1p(len(windows)))]
 
     def score(self, text: str | None) -> float:
@@ -123,17 +128,13 @@ def fit(texts: Sequence[str], toxic: Sequence[int], *, share: float = 0.025, rat
     words = [_words(t) if use else [] for t, use in zip(texts, for_dictionaries, strict=True)]
     of = lambda label: [w for w, use, y in zip(words, for_dictionaries, labels, strict=True) if use and y == label and w]
     telling = _telling(of(1), of(0), share, ratio) if len(labels) else set()
-    samples = [f" {' '.join(kept)} ".encode() for w in of(1) if (kept := [x for x in dict.fromkeys(w) if _pieces(x) & telling])]
+    samples = [kept for w in of(1) if (kept := [x for x in w if _pieces(x) & telling])]
     prior = float(np.clip((labels.sum() + 0.5) / (len(labels) + 1), 1e-6, 1 - 1e-6)) if len(labels) else 0.0
     constant = CompressionDistance(weights=np.array([np.log(prior / (1 - prior)) if prior else -20.0, 0, 0, 0, 0]))
     held = ~for_dictionaries
     if not samples or len(set(labels[held])) < 2:
         return constant
-    ordinary = [" ".join(dict.fromkeys(w)).encode() for w in of(0)]
-    # training leaves out some short words; the commonest ones stand last, where they are cheapest to refer to
-    common = Counter(word for sample in samples for word in sample.split())
-    by_use = b" ".join(word for word, _ in reversed(common.most_common(500)))
-    model = CompressionDistance(_trained(1 << 16, ordinary, 256), _trained(1 << 13, samples, 64) + b" " + by_use + b" ")
+    model = CompressionDistance(_dictionary(of(0), 1 << 13), _dictionary(samples, 1 << 10))
     x = np.array([model.features(t) for t, use in zip(texts, held, strict=True) if use])
     model.weights = _calibrated(x, labels[held])
     return model

@@ -12,6 +12,10 @@ def test_held_out_labels_are_found(spark, data_root):
     ranked = sum((a > b) + 0.5 * (a == b) for a in toxic for b in ordinary) / len(toxic) / len(ordinary)
     assert ranked > 0.85
     assert sum(r.toxic == r.predicted for r in rows) > 0.91 * len(rows)
+    languages = dict(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang").collect())
+    for language in ("de", "en", "es", "fr"):
+        found = [r.predicted for r in rows if r.toxic and languages[r.doc_id] == language]
+        assert sum(found) > 0.7 * len(found), language
 
 
 def test_odd_texts_and_labels(spark):
