@@ -23,15 +23,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each class of near copies, that with the smallest doc_id. Documents without a
-    doc_id stay; of rows that repeat one, a single row does."""
-    classes = near_duplicate_classes(docs)
-    marks = classes.where("doc_id IS NOT NULL").groupBy("doc_id").agg(
-        F.first(F.expr("doc_id <> component_id")).alias("copy"), (F.count("*") > 1).alias("repeated")
+    doc_id stay. Rows that share a doc_id are judged by their own texts; equal ones count once."""
+    scratch = Scratch(spark, "near-copies")
+    rows = scratch.table(docs.withColumn("row_id", F.expr("IF(doc_id IS NULL, NULL, monotonically_increasing_id())")), "rows")
+    classes = near_duplicate_classes(rows.select(F.col("row_id").alias("doc_id"), "text")).withColumnRenamed("doc_id", "row_id")
+    # texts without words are in no class, so only equal rows are copies there
+    same = "IF(n_shingles = 0, concat_ws(' ', 'text', doc_id, digest), string(component_id))"
+    members = scratch.table(
+        rows.selectExpr("row_id", "doc_id", "sha2(text, 256) AS digest").join(classes, "row_id").selectExpr("row_id", "doc_id", f"{same} AS class"), "members"
     )
-    marks = Scratch(spark, "near-copies").table(marks.where("copy OR repeated"), "marks")
-    marked = docs.join(marks, "doc_id", "left")
-    single = marked.where("copy IS NULL").select(docs.columns)
-    return single.unionByName(marked.where("NOT copy AND repeated").select(docs.columns).dropDuplicates(["doc_id"]))
+    kept = members.groupBy("class").agg(F.min(F.struct("doc_id", "row_id")).alias("first")).select("first.row_id")
+    copies = scratch.table(members.select("row_id").join(kept, "row_id", "left_anti"), "copies")
+    return rows.join(copies, "row_id", "left_anti").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
