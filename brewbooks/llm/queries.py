@@ -1,4 +1,4 @@
-"""Jobs over a folder of Parquet tables: `documents`, `embeddings`, `pages`, `labels`, `conversations`."""
+"""Jobs over a folder of Parquet tables: `documents`, `embeddings`, `pages`, `benchmark`, `labels`, `conversations`."""
 
 from __future__ import annotations
 
@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 
 from brewbooks.llm import byte_bpe
 from brewbooks.llm.chat_format import format_chats, learned_text, read_turns
+from brewbooks.llm.collocations import collocations
 from brewbooks.llm.curriculum_mix import mix
+from brewbooks.llm.decontamination import verbatim_passages
 from brewbooks.llm.exact_topk import exact_top_k
+from brewbooks.llm.lexical_search import lexical_search
 from brewbooks.llm.shingle_join import near_duplicate_classes
 from brewbooks.llm.site_tree import extract_main_text
 from brewbooks.llm.token_store import read_token_store, write_token_store
 from brewbooks.llm.toxicity import CompressionDistance, fit_on_labels, toxicity
 from brewbooks.llm.vector_dedup import near_duplicate_vectors
-
 from brewbooks.llm.warc import read_archives, write_archives
 
 
@@ -119,3 +121,28 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     scores = documents.select("doc_id", toxicity(F.col("text"), toxicity_model(spark, documents, folder)).alias("score"))
     held_out = F.coalesce(F.expr(_HELD_OUT), F.lit(False))
     return scores.select("doc_id", held_out.alias("held_out"), "score", F.expr("int(score >= 0.5)").alias("predicted"))
+
+
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words most belong together."""
+    return collocations(_table(spark, folder, "documents"))
+
+
+def documents_per_question(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that best match the words of each benchmark item."""
+    return lexical_search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document repeats benchmark items for ten words or more, and which items."""
+    found = verbatim_passages(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), keep=["doc_id"])
+    n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    items = F.array_sort(F.array_distinct(F.col("found.item_id")))
+    return found.select("doc.doc_id", "n_words", n_hit.alias("n_hit"), items.alias("items")).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
