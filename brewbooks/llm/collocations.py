@@ -7,6 +7,8 @@ is counted as an end there. How often a shorter phrase occurs is then the flow o
 that begin with it, and the pieces that end with it.
 
 Words found fewer than `least` times can't be part of a phrase that often, so a piece also ends at them.
+
+Edges travel packed: a row holds all edges of one slice of texts that leave one range of nodes.
 """
 
 from __future__ import annotations
@@ -18,22 +20,22 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from brewbooks.llm.scratch import Scratch
 from brewbooks.llm.texts import as_bytes, slices
 
-_LONGEST = 4
 #: Lower-cases A-Z, makes a tab a space, and ends a piece at punctuation and line breaks.
 _PIECES = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz " + b"." * 10)
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 4 << 20
 #: Bits of the table of frequent words, a fixed 8 MB.
 _SIEVE_BITS = 1 << 26
 
 
 class _Numbers(dict):
-    """Numbers words in the order they come, from 0."""
+    """Numbers words in the order they come."""
 
     def __missing__(self, word: bytes) -> int:
         self[word] = number = len(self)
@@ -61,53 +63,128 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _edges(sieve: bytes):
+def _sieve(words: DataFrame) -> bytes:
+    """A bit for each frequent word's hash, in a table of fixed size: no frequent word is missed, and few others pass."""
+    slot = f"crc32(concat(lang, ' ', word)) % {_SIEVE_BITS} + 1"
+    rows = words.selectExpr(f"{slot} AS slot").groupBy(F.bitmap_bucket_number("slot").alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")
+    )
+    table = bytearray(_SIEVE_BITS // 8)
+    for part, bits in rows.collect():
+        table[(part - 1) * len(bits) : part * len(bits)] = bits
+    return bytes(table)
+
+
+def _packed(lang: str, target: np.ndarray, texts: list[pa.Array], counts: list[np.ndarray]) -> Iterator[list]:
+    """A row per target: the language, the target, and the texts and counts that go there. No text holds a line break."""
+    pack = zstandard.ZstdCompressor(level=1).compress
+    order = np.argsort(target, kind="stable")
+    starts = np.flatnonzero(np.diff(target[order], prepend=-1))
+    for part in np.split(order, starts[1:]) if len(order) else ():
+        yield [
+            lang,
+            int(target[part[0]]),
+            *(pack(b"\n".join(t.take(pa.array(part)).to_pylist())) for t in texts),
+            *(pack(c[part].astype("<i8").tobytes()) for c in counts),
+        ]
+
+
+def _unpacked(table: pa.Table, texts: list[str], counts: list[str]) -> pa.Table:
+    unpack = zstandard.ZstdDecompressor().decompress
+    columns = {c: pa.array([t for d in table[c].to_pylist() for t in unpack(d).split(b"\n")], pa.binary()).cast(pa.string()) for c in texts}
+    return pa.table(columns | {c: np.frombuffer(b"".join(map(unpack, table[c].to_pylist())), "<i8") for c in counts})
+
+
+_EDGES = "lang string, part int, head binary, tail binary, n binary"
+_PHRASES = "lang string, phrase string, words int, n long, onward long"
+_FLOW = "part int, head binary, into binary, most binary"
+
+
+def _edges(sieve: bytes, parts: int):
+    """Each slice's edges with their counts, packed by the nodes that they leave.
+
+    An edge is sent as its first two words and what follows them: two words, or less where the piece ends.
+    """
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent = np.frombuffer(sieve, np.uint8)
         for lang, words, said in _numbered(batches):
             key = zlib.crc32(lang.encode() + b" ")
-            slots = np.fromiter((zlib.crc32(w, key) for w in words), np.int64, len(words)) % _SIEVE_BITS
-            known = frequent[slots >> 3] >> (slots & 7) & 1
+            hashes = np.fromiter((zlib.crc32(w, key) for w in words), np.int64, len(words))
+            known = frequent[hashes % _SIEVE_BITS >> 3] >> (hashes & 7) & 1
             known[0] = 0
-            names = pa.array([None, *(w for w, k in zip(words, known.tolist(), strict=True) if k)], pa.binary())
+            kept = np.append(0, np.flatnonzero(known))
+            names = pa.array([None, *(words[i] for i in kept[1:])], pa.binary())
+            hashes = np.append(0, hashes[kept[1:]])
             at = np.where(known, np.cumsum(known), 0)[said]
             # the word at each place and the three after it, 0 from the end of the piece on
             gram = [at]
-            for ahead in range(1, _LONGEST):
+            for ahead in range(1, 4):
                 gram.append(np.where(gram[-1] > 0, np.append(at[ahead:], np.zeros(min(ahead, len(at)), np.int64)), 0))
-            width = len(names)
-            pairs, pair = np.unique(np.concatenate([gram[0] * width + gram[1], gram[2] * width + gram[3]]), return_inverse=True)
-            both, counts = np.unique((pair[: len(at)] * len(pairs) + pair[len(at) :])[at > 0], return_counts=True)
-            first, second = pairs[both // len(pairs)], pairs[both % len(pairs)]
-            parts = [names.take(pa.array(i)) for i in (first // width, first % width, second // width, second % width)]
-            said_there = pc.binary_join_element_wise(*parts, b" ", null_handling="skip").cast(pa.string())
+            a, b, c, d = (g[gram[1] > 0] for g in gram)
+            if not len(a):
+                continue
+            pairs, pair = np.unique(np.concatenate([a * len(names) + b, c * len(names) + d]), return_inverse=True)
+            both, counts = np.unique(pair[: len(a)] * len(pairs) + pair[len(a) :], return_counts=True)
+            first, second, head, tail = pairs // len(names), pairs % len(names), both // len(pairs), both % len(pairs)
+            text = pc.binary_join_element_wise(names.fill_null(b"").take(pa.array(first)), names.take(pa.array(second)), b" ", null_handling="skip")
+            node = (hashes[first[head]] * 31 + hashes[second[head]]) * 31 + hashes[first[tail]]
+            rows = _packed(lang, node * 0x9E3779B1 % 0x7FFFFFFF % parts, [text.take(pa.array(head)), text.take(pa.array(tail))], [counts])
+            columns = list(zip(*rows, strict=True))
             yield pa.RecordBatch.from_arrays(
-                [pa.array([lang] * len(both), pa.string()), said_there, pa.array(counts, pa.int64())], ["lang", "phrase", "n"]
+                [pa.array(c, t) for c, t in zip(columns, [pa.string(), pa.int32(), *[pa.binary()] * 3], strict=True)], ["lang", "part", "head", "tail", "n"]
             )
 
     return run
 
 
-def _sieve(words: DataFrame) -> bytes:
-    """A bit for each frequent word's hash, in a table of fixed size: no frequent word is missed, and few others pass."""
-    slot = f"crc32(concat(lang, ' ', word)) % {_SIEVE_BITS} + 1"
-    rows = words.selectExpr(f"{slot} AS slot").groupBy(F.bitmap_bucket_number("slot").alias("part")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")
+def _frequent(lang: str, phrase: pa.ChunkedArray, words: int, n: pa.ChunkedArray, onward: pa.ChunkedArray | None, least: int) -> pa.Table:
+    table = pa.table({"phrase": phrase, "n": n, "onward": onward if onward is not None else pa.nulls(len(n), pa.int64())})
+    table = table.filter(pc.field("n") >= least)
+    return pa.table(
+        {"lang": pa.array([lang] * len(table), pa.string()), "phrase": table["phrase"], "words": pa.array([words] * len(table), pa.int32()), "n": table["n"], "onward": table["onward"]}
     )
-    table = bytearray(_SIEVE_BITS // 8)
-    for part, bits in rows.collect():
-        table[(part - 1) * len(bits) : part * len(bits)] = bits
-    return bytes(table)
 
 
-def _flow(longer: DataFrame, ends: DataFrame, words: int) -> DataFrame:
-    """(lang, phrase, n, onward): how often each phrase of `words` words occurs, and the most that goes on along one edge."""
-    starts = longer.select("lang", F.substring_index("phrase", " ", words).alias("phrase"), "n", F.col("n").alias("onward"))
-    return (
-        starts.unionByName(ends.select("lang", "phrase", "n", F.lit(0).cast("long").alias("onward")))
-        .groupBy("lang", "phrase")
-        .agg(F.sum("n").alias("n"), F.max("onward").alias("onward"))
-    )
+def _nodes(least: int, parts: int):
+    """Counts of the phrases of four and three words in one range of nodes, and the flow into their first two words.
+
+    Frequent phrases have a row each; the flow is packed by the pairs of words that it belongs to.
+    """
+
+    def run(table: pa.Table) -> pa.Table:
+        lang = table["lang"][0].as_py()
+        edges = _unpacked(table, ["head", "tail"], ["n"]).group_by(["head", "tail"]).aggregate([("n", "sum")])
+        goes_on = pc.match_substring(edges["tail"], " ")
+        third = pc.list_element(pc.split_pattern(edges["tail"], " ", max_splits=1), 0)
+        edges = edges.append_column("third", third).append_column("on", pc.if_else(goes_on, edges["n_sum"], 0))
+        nodes = edges.group_by(["head", "third"]).aggregate([("n_sum", "sum"), ("on", "max")]).rename_columns(["head", "third", "n", "onward"])
+        ends = pc.equal(nodes["third"], "")
+        flow = nodes.append_column("on", pc.if_else(ends, 0, nodes["n"])).group_by("head").aggregate([("n", "sum"), ("on", "max")])
+        four, three = edges.filter(goes_on), nodes.filter(pc.invert(ends))
+        joined = lambda t, rest: pc.binary_join_element_wise(t["head"], t[rest], " ")
+        often = [
+            _frequent(lang, joined(four, "tail"), 4, four["n_sum"], None, least),
+            _frequent(lang, joined(three, "third"), 3, three["n"], three["onward"], least),
+        ]
+        heads = flow["head"].combine_chunks().cast(pa.binary())
+        target = np.fromiter(map(zlib.crc32, heads.to_pylist()), np.int64, len(heads)) % parts
+        rows = list(zip(*_packed(lang, target, [heads], [flow["n_sum"].to_numpy(), flow["on_max"].to_numpy()]), strict=True))
+        types = [("lang", pa.string()), ("part", pa.int32()), ("head", pa.binary()), ("into", pa.binary()), ("most", pa.binary())]
+        packed = pa.table({name: pa.array(c, t) for c, (name, t) in zip(rows, types, strict=True)})
+        return pa.concat_tables([*often, packed], promote_options="default")
+
+    return run
+
+
+def _pairs(least: int):
+    """Counts of the pairs of words in one range, summed from the flow of all nodes."""
+
+    def run(table: pa.Table) -> pa.Table:
+        flow = _unpacked(table, ["head"], ["into", "most"]).group_by("head").aggregate([("into", "sum"), ("most", "max")])
+        return _frequent(table["lang"][0].as_py(), flow["head"], 2, flow["into_sum"], flow["most_max"], least)
+
+    return run
 
 
 def collocations(docs: DataFrame, *, least: int = 30, top: int = 2000, merged: int = 80, scale: int = 2_000_000) -> DataFrame:
@@ -130,25 +207,17 @@ def collocations(docs: DataFrame, *, least: int = 30, top: int = 2000, merged: i
     )
     totals = words.groupBy("lang").agg(F.sum("n").alias("total"))
     sieve = _sieve(words.where(f"n >= {least}"))
-    edges = scratch.table(
-        rows.mapInArrow(_edges(sieve), "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n")), "edges"
-    ).withColumn("words", F.size(F.split("phrase", " ")))
-
-    levels = {_LONGEST: edges.where(f"words = {_LONGEST}").select("lang", "phrase", "n", F.lit(0).cast("long").alias("onward"))}
-    for k in range(_LONGEST - 1, 0, -1):
-        levels[k] = _flow(levels[k + 1], edges.where(f"words = {k}"), k)
-        if k > 1:
-            levels[k] = scratch.table(levels[k], f"flow-{k}")
-    often = None
-    for k, level in levels.items():
-        part = level.where(f"n >= {least}").withColumn("words", F.lit(k))
-        often = part if often is None else often.unionByName(part)
-    often = scratch.table(often, "often")
+    parts = 2 * rows.rdd.getNumPartitions()
+    edges = rows.mapInArrow(_edges(sieve, parts), _EDGES)
+    nodes = scratch.table(edges.groupBy("lang", "part").applyInArrow(_nodes(least, parts), f"{_PHRASES}, {_FLOW}"), "nodes")
+    pairs = nodes.where("part IS NOT NULL").select("lang", "part", "head", "into", "most").groupBy("lang", "part").applyInArrow(_pairs(least), _PHRASES)
+    single = words.where(f"n >= {least}").selectExpr("lang", "word AS phrase", "1 AS words", "n", "NULL AS onward")
+    often = scratch.table(nodes.where("part IS NULL").select("lang", "phrase", "words", "n", "onward").unionByName(pairs).unionByName(single), "often")
 
     entered = often.where("words > 2").groupBy("lang", F.expr("substr(phrase, instr(phrase, ' ') + 1)").alias("phrase")).agg(F.max("n").alias("inward"))
-    stretch = f"greatest(IF(onward >= {least}, onward, 0), coalesce(inward, 0)) * 100 >= {merged} * n"
+    stretch = f"greatest(IF(onward >= {least}, onward, 0), inward, 0) * 100 >= {merged} * n"
     candidates = often.where("words > 1").join(entered, ["lang", "phrase"], "left").where(f"NOT ({stretch})")
-    counts = often.where(f"words < {_LONGEST}").select("lang", "phrase", "n")
+    counts = often.where("words < 4").select("lang", "phrase", "n")
     halves = (
         candidates.select("lang", "phrase", F.col("n").alias("a"), F.explode(F.expr("sequence(1, words - 1)")).alias("k"))
         .withColumn("left", F.expr("substring_index(phrase, ' ', k)"))
