@@ -75,18 +75,20 @@ def _sieve(words: DataFrame) -> bytes:
     return bytes(table)
 
 
-def _packed(lang: str, target: np.ndarray, texts: list[pa.Array], counts: list[np.ndarray]) -> Iterator[list]:
-    """A row per target: the language, the target, and the texts and counts that go there. No text holds a line break."""
+def _joined(texts: pa.Array, starts: np.ndarray) -> list[bytes]:
+    """The texts from each start to the next, as lines. No text holds a line break."""
+    lines = pa.ListArray.from_arrays(pa.array(np.append(starts, len(texts)), pa.int32()), texts)
+    return pc.binary_join(lines, b"\n").to_pylist()
+
+
+def _packed(lang: str, target: np.ndarray, texts: list[pa.Array], counts: list[np.ndarray]) -> Iterator[tuple]:
+    """A row per target: the language, the target, and the texts and counts that go there."""
     pack = zstandard.ZstdCompressor(level=1).compress
     order = np.argsort(target, kind="stable")
     starts = np.flatnonzero(np.diff(target[order], prepend=-1))
-    for part in np.split(order, starts[1:]) if len(order) else ():
-        yield [
-            lang,
-            int(target[part[0]]),
-            *(pack(b"\n".join(t.take(pa.array(part)).to_pylist())) for t in texts),
-            *(pack(c[part].astype("<i8").tobytes()) for c in counts),
-        ]
+    lines = [map(pack, _joined(t.take(pa.array(order)), starts)) for t in texts]
+    numbers = [(pack(part.tobytes()) for part in np.split(c[order].astype("<i8"), starts[1:])) for c in counts]
+    return zip([lang] * len(starts), target[order][starts].tolist(), *lines, *numbers, strict=True)
 
 
 def _unpacked(table: pa.Table, texts: list[str], counts: list[str]) -> pa.Table:
@@ -168,7 +170,7 @@ def _nodes(least: int, parts: int):
             _frequent(lang, joined(three, "third"), 3, three["n"], three["onward"], least),
         ]
         heads = flow["head"].combine_chunks().cast(pa.binary())
-        target = np.fromiter(map(zlib.crc32, heads.to_pylist()), np.int64, len(heads)) % parts
+        target = np.fromiter(map(zlib.crc32, _joined(heads, np.array([0]))[0].split(b"\n")), np.int64, len(heads)) % parts
         rows = list(zip(*_packed(lang, target, [heads], [flow["n_sum"].to_numpy(), flow["on_max"].to_numpy()]), strict=True))
         types = [("lang", pa.string()), ("part", pa.int32()), ("head", pa.binary()), ("into", pa.binary()), ("most", pa.binary())]
         packed = pa.table({name: pa.array(c, t) for c, (name, t) in zip(rows, types, strict=True)})
