@@ -229,6 +229,14 @@ def collocations(docs: DataFrame, *, least: int = 30, top: int = 2000, merged: i
     )
     score = f"CAST(a AS decimal(20,0)) * {scale} div (CAST(l AS decimal(20,0)) + r)"
     cut = halves.groupBy("lang", "phrase", "a").agg(F.min(F.struct(F.expr(score).alias("score"), "k", "l", "r")).alias("cut"))
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    best = cut.select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score").withColumn("rank", F.row_number().over(order)).where(f"rank <= {top}")
+    order = F.desc("score"), F.desc("a"), "phrase"
+    # the best of each of many shares of a language hold the best of all
+    share = Window.partitionBy("lang", F.expr("pmod(xxhash64(phrase), 1024)")).orderBy(*order)
+    best = (
+        cut.select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score")
+        .withColumn("place", F.row_number().over(share))
+        .where(f"place <= {top}")
+        .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order)))
+        .where(f"rank <= {top}")
+    )
     return best.join(totals, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", F.col("total").alias("n"), "score")

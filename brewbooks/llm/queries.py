@@ -83,7 +83,7 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     mixed = mix(_table(spark, folder, "documents").select("doc_id", "source", "text"))
     return mixed.select(
         "doc.doc_id", "size", "source_size", "target", "taken", F.try_element_at("positions", F.lit(1)).alias("position")
-    ).orderBy(F.asc_nulls_last("position"))
+    ).orderBy(F.asc_nulls_last("position"), "doc_id")
 
 
 def chat_checksums(turns: DataFrame) -> DataFrame:

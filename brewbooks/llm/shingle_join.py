@@ -26,9 +26,12 @@ from pyspark.sql import functions as F
 
 from brewbooks.llm.components import connected_components
 from brewbooks.llm.scratch import Scratch
+from brewbooks.llm.texts import slices
 
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xFF51AFD7ED558CCD], np.uint64)
 _OWNER_BITS = 24
+#: Text handled at once in a task.
+_SLICE_BYTES = 4 << 20
 
 
 def shingles(text: str | None, size: int = 5) -> np.ndarray:
@@ -68,7 +71,7 @@ def _tokens_by_bucket(buckets: int, size: int):
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (b.slice(i, 4096) for b in batches for i in range(0, len(b), 4096)):
+        for batch in slices(batches, "text", _SLICE_BYTES, 4096):
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             sets = [shingles(t.as_py(), size) for t in batch.column(1)]
             sizes = np.array([len(s) for s in sets], np.int64)
@@ -150,20 +153,18 @@ def _summed_counts(table: pa.Table) -> pa.Table:
 
 def _shingle_rows(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), 512):
-                part = batch.slice(start, 512)
-                sets = [shingles(t.as_py(), size).view(np.int64) for t in part.column(1)]
-                offsets = np.cumsum([0, *map(len, sets)]).astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        part.column(0),
-                        pa.array([len(s) for s in sets], pa.int64()),
-                        pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
-                        pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([*sets, np.empty(0, np.int64)]))),
-                    ],
-                    ["doc_id", "n_shingles", "same", "tokens"],
-                )
+        for part in slices(batches, "text", _SLICE_BYTES, 512):
+            sets = [shingles(t.as_py(), size).view(np.int64) for t in part.column(1)]
+            offsets = np.cumsum([0, *map(len, sets)]).astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    part.column(0),
+                    pa.array([len(s) for s in sets], pa.int64()),
+                    pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
+                    pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([*sets, np.empty(0, np.int64)]))),
+                ],
+                ["doc_id", "n_shingles", "same", "tokens"],
+            )
 
     return run
 
@@ -205,15 +206,15 @@ def _linked_in_block(percent: int):
 
 
 def near_duplicate_classes(
-    docs: DataFrame, *, size: int = 5, percent: int = 80, orders: int = 3, block: int = 2048
+    docs: DataFrame, *, size: int = 5, percent: int = 80, orders: int = 3, block: int = 2048, block_tokens: int = 2_000_000
 ) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row of `docs` (doc_id, text; other columns are ignored).
 
     Texts link when ``100 * |A & B| >= percent * |A | B|`` for their sets of `size`-word shingles;
     component_id is the smallest doc_id that links reach. Texts without words link with nothing. Rows
     that repeat a doc_id count as one vertex of the graph and keep a row each. A row without doc_id
-    keeps its count, has no component and links with nothing. `block` bounds the texts compared in one
-    task: a larger set of candidates is compared by pairs of blocks.
+    keeps its count, has no component and links with nothing. `block` and `block_tokens` bound the texts
+    compared in one task and their shingles: a larger set of candidates is compared by pairs of blocks.
     """
     spark = docs.sparkSession
     scratch = Scratch(spark, "shingle-join")
@@ -239,7 +240,7 @@ def near_duplicate_classes(
         sets.where("n_shingles > 0").groupBy("same").agg(F.min("doc_id").alias("doc_id"), F.first("tokens").alias("tokens")),
         "distinct",
     )
-    groups = _candidate_groups(distinct, spare, orders, block, scratch)
+    groups = _candidate_groups(distinct, spare, orders, (block, block_tokens), scratch)
     pairs = (
         distinct.join(groups, "same")
         .withColumn("own", F.expr("int(pmod(xxhash64(same), blocks))"))
@@ -259,7 +260,7 @@ def near_duplicate_classes(
     return alone.unionByName(linked).unionByName(unkeyed.selectExpr("doc_id", "n_shingles", "doc_id AS component_id"))
 
 
-def _candidate_groups(distinct: DataFrame, spare: str, orders: int, block: int, scratch: Scratch) -> DataFrame:
+def _candidate_groups(distinct: DataFrame, spare: str, orders: int, bounds: tuple[int, int], scratch: Scratch) -> DataFrame:
     """(same, key, blocks): sets that prefix tokens tie together under every order share `key`."""
     tokens = distinct.select("same", F.explode("tokens").alias("token"))
     frequency = tokens.groupBy("token").agg(F.count("*").alias("df")).where("df > 1")
@@ -293,6 +294,8 @@ def _candidate_groups(distinct: DataFrame, spare: str, orders: int, block: int,
         .agg(F.sort_array(F.collect_list(F.struct("part", "component"))).alias("key"))
         .where(F.size("key") == orders)
     )
-    sizes = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    keys = keys.join(sizes, "key").select("node", F.expr("xxhash64(key)").alias("key"), F.expr(f"int(ceil(n / {block}))").alias("blocks"))
-    return distinct.select("same", F.expr("xxhash64(same)").alias("node")).join(keys, "node").select("same", "key", "blocks")
+    sets = distinct.select("same", F.expr("xxhash64(same)").alias("node"), F.size("tokens").alias("size"))
+    keyed = scratch.table(sets.join(keys, "node").select("same", "size", F.expr("xxhash64(key)").alias("key")), "keyed")
+    blocks = f"int(greatest(ceil(count(*) / {bounds[0]}), ceil(sum(size) / {bounds[1]})))"
+    groups = keyed.groupBy("key").agg(F.expr(blocks).alias("blocks"), F.count("*").alias("n")).where("n > 1")
+    return keyed.join(groups, "key").select("same", "key", "blocks")
