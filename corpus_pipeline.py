@@ -17,7 +17,7 @@ from brewbooks.llm.toxicity import toxicity
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents that the toxicity score clears."""
+    """The documents that the toxicity score clears. Null and empty texts score like any other; repeated rows stay."""
     return docs.where(toxicity(F.col("text"), queries.toxicity_model(spark, docs, folder)) < 0.5)
 
 
@@ -25,25 +25,26 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     """One document of each class of near copies, that with the smallest doc_id. Documents without a
     doc_id stay. Rows that share a doc_id are judged by their own texts; equal ones count once."""
     scratch = Scratch(spark, "near-copies")
-    rows = scratch.table(docs.withColumn("row_id", F.expr("IF(doc_id IS NULL, NULL, monotonically_increasing_id())")), "rows")
-    classes = near_duplicate_classes(rows.select(F.col("row_id").alias("doc_id"), "text")).withColumnRenamed("doc_id", "row_id")
+    row_id = "IF(doc_id IS NULL, NULL, monotonically_increasing_id()) AS row_id"
+    rows = scratch.table(docs.select(F.struct("*").alias("doc"), F.expr(row_id)), "rows")
+    classes = near_duplicate_classes(rows.select(F.col("row_id").alias("doc_id"), "doc.text")).withColumnRenamed("doc_id", "row_id")
     # texts without words are in no class, so only equal rows are copies there
     same = "IF(n_shingles = 0, concat_ws(' ', 'text', doc_id, digest), string(component_id))"
     members = scratch.table(
-        rows.selectExpr("row_id", "doc_id", "sha2(text, 256) AS digest").join(classes, "row_id").selectExpr("row_id", "doc_id", f"{same} AS class"), "members"
+        rows.selectExpr("row_id", "doc.doc_id", "sha2(doc.text, 256) AS digest").join(classes, "row_id").selectExpr("row_id", "doc_id", f"{same} AS class"), "members"
     )
     kept = members.groupBy("class").agg(F.min(F.struct("doc_id", "row_id")).alias("first")).select("first.row_id")
     copies = scratch.table(members.select("row_id").join(kept, "row_id", "left_anti"), "copies")
-    return rows.join(copies, "row_id", "left_anti").select(docs.columns)
+    return rows.join(copies, "row_id", "left_anti").select("doc.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents in training order, each as often as its source's target weight asks for."""
+    """The documents in training order, each as often as its source's target weight asks for. One without words never is."""
     return curriculum_mix.in_training_order(curriculum_mix.mix(docs))
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids, with checksums of them and of the decoded text."""
+    """Token ids, with checksums of them and of the decoded text. A null or empty text has no ids; repeated rows stay."""
     return queries.encoded_documents(docs)
 
 
