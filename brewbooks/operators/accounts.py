@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brewbooks.config import CARD, DEFAULT_RULES, Rules
-from brewbooks.functions import last_value_by, money_sum, month_key, pct
+from brewbooks.functions import last_value_by, money_sum, month_key, pct, round_ratio
 
 def _zero():
     return F.lit(0).cast("decimal(18,2)")
@@ -122,3 +122,40 @@ def possible_double_charges(card: DataFrame, days: int = 7, payment: str = "Paym
         )
         .where(F.col("days_apart") <= days)
     )
+
+
+def unusual_ledger_amounts(transactions: DataFrame, times: int = 10) -> DataFrame:
+    """Lines whose amount is more than `times` the median of their account and category.
+
+    The median counts all lines with an amount above 0, unusual ones too. It is found in two steps, so that no
+    task sorts a whole category: first the narrow range of amounts that the middle lies in, from counts per
+    range, then the middle among the distinct amounts of that range.
+    """
+    group = ["account_name", "category_name"]
+    same = lambda a, b: a["account_name"].eqNullSafe(b["account_name"]) & a["category_name"].eqNullSafe(b["category_name"])
+    lines = transactions.where("amount > 0").select("account_name", "transaction_id", "date", "category_name", "description", "amount")
+    counts = lines.groupBy(*group, "amount").count().withColumn("range", F.expr("int(floor(64 * log2(double(amount) * 100)))"))
+    below = Window.partitionBy(*group).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = (
+        counts.groupBy(*group, "range")
+        .agg(F.sum("count").alias("n"))
+        .withColumn("before", F.coalesce(F.sum("n").over(below), F.lit(0)))
+        .withColumn("total", F.sum("n").over(Window.partitionBy(*group)))
+        .where("before < total div 2 + 1 AND before + n >= (total + 1) div 2")
+        .select(*group, "range", "before", "total")
+    )
+    upto = Window.partitionBy(*group, "range").orderBy("amount")
+    middle = (
+        counts.alias("c")
+        .join(ranges.alias("r"), same(counts, ranges) & (counts["range"] == ranges["range"]))
+        .select("c.*", "before", "total")
+        .withColumn("upto", F.sum("count").over(upto) + F.col("before"))
+        .where("upto - count < total div 2 + 1 AND upto >= (total + 1) div 2")
+        .groupBy(*group)
+        .agg(round_ratio(F.min("amount") + F.max("amount"), F.lit(2), 2).alias("usual_amount"))
+    )
+    return (
+        lines.join(middle, same(lines, middle))
+        .where(F.col("amount") > times * F.col("usual_amount"))
+        .select(lines["*"], "usual_amount", round_ratio("amount", "usual_amount", 1).alias("times_usual"))
+    )

@@ -10,6 +10,7 @@ from brewbooks.operators.sql_parts import (
     date_sql,
     money_sql,
     msum,
+    rr,
     with_ctes,
 )
 
@@ -171,3 +172,18 @@ JOIN (
 JOIN clean_payroll c ON g.employee_id IS NOT DISTINCT FROM c.employee_id AND g.pay_date IS NOT DISTINCT FROM c.pay_date
 GROUP BY g.employee_id, g.pay_date, raw_rows, payments, c.amount
 """
+
+UNUSUAL_LEDGER_AMOUNTS_SQL = with_ctes(CLEAN_MAIN, CLEAN_SECONDARY, CLEAN_CARD, FACT_TRANSACTIONS) + f""",
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY account_name, category_name ORDER BY amount) AS place,
+         count(*) OVER (PARTITION BY account_name, category_name) AS n
+  FROM fact_transactions WHERE amount > 0
+),
+medians AS (
+  SELECT account_name, category_name, {rr("sum(amount)", "count(*)", 2)} AS usual_amount
+  FROM ranked WHERE place IN ((n + 1) // 2, n // 2 + 1) GROUP BY account_name, category_name
+)
+SELECT r.account_name, transaction_id, date, r.category_name, description, amount, usual_amount, {rr("amount", "usual_amount", 1)} AS times_usual
+FROM ranked r JOIN medians m ON r.account_name = m.account_name AND r.category_name IS NOT DISTINCT FROM m.category_name
+WHERE amount > 10 * usual_amount
+"""

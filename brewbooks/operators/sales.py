@@ -6,6 +6,8 @@ without its product key, so none of them needs the product key table.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -159,3 +161,55 @@ def till_sales_forecast(sales: DataFrame, weeks: int = 4) -> DataFrame:
             F.coalesce("predicted", F.lit(0.0)).alias("predicted_revenue"),
         )
     )
+
+
+def trade_spells(lines: DataFrame, keys: Sequence[str] = (), minutes: int = 5) -> DataFrame:
+    """Spells of unbroken trade: runs of a shop's lines, each less than `minutes` after the one before.
+
+    `lines` are clean till lines; those without day or time are left out. Spells are found per day, and per
+    `keys` if given. Such spells may overlap or touch; `joined_spells` makes them whole.
+    """
+    clock = "int(substr(time_full, 1, 2)) * 3600 + int(substr(time_full, 4, 2)) * 60 + int(substr(time_full, 7, 2))"
+    second = F.expr(f"unix_date(transaction_date) * 86400L + {clock}")
+    timed = lines.where("transaction_date IS NOT NULL AND time_full IS NOT NULL").select(
+        *keys,
+        "store_id",
+        second.alias("started"),
+        second.alias("ended"),
+        F.lit(1).cast("long").alias("lines"),
+        F.coalesce(F.col("transaction_qty"), F.lit(0)).cast("long").alias("units"),
+        F.coalesce(F.col("revenue"), F.lit(0)).cast("decimal(18,2)").alias("revenue"),
+    )
+    return _joined(timed, [*keys, "store_id", "started div 86400"], minutes)
+
+
+def _joined(spells: DataFrame, within: Sequence[str], minutes: int) -> DataFrame:
+    """Makes spells one that overlap or lie less than `minutes` apart, looking only `within` equal values."""
+    keys = [c for c in spells.columns if c not in ("started", "ended", "lines", "units", "revenue")]
+    in_order = Window.partitionBy(*map(F.expr, within)).orderBy("started", "ended")
+    last = F.max("ended").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    breaks = F.coalesce(F.col("started") - last >= 60 * minutes, F.lit(True)).cast("long")
+    numbered = spells.withColumn("breaks", breaks).withColumn("spell", F.sum("breaks").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    return (
+        numbered.groupBy(*keys, F.expr(within[-1]).alias("shared"), "spell")
+        .agg(
+            F.min("started").alias("started"),
+            F.max("ended").alias("ended"),
+            F.sum("lines").alias("lines"),
+            F.sum("units").alias("units"),
+            F.sum("revenue").cast("decimal(18,2)").alias("revenue"),
+        )
+        .drop("shared", "spell")
+    )
+
+
+def joined_spells(spells: DataFrame, minutes: int = 5) -> DataFrame:
+    """Whole spells per shop from `trade_spells` of any parts of its lines, also across midnight.
+
+    A day has room for few spells, so after the first step a shop's rows grow with its days, not its lines.
+    """
+    daily = _joined(spells.select("store_id", "started", "ended", "lines", "units", "revenue"), ["store_id", "started div 86400"], minutes)
+    clock = "format_string('%s %02d:%02d:%02d', CAST(date_from_unix_date(int({0} div 86400)) AS string), {0} % 86400 div 3600, {0} % 3600 div 60, {0} % 60)"
+    return _joined(daily, ["store_id"], minutes).select(
+        "store_id", F.expr(clock.format("started")).alias("started_at"), F.expr(clock.format("ended")).alias("ended_at"), "lines", "units", "revenue"
+    )

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brewbooks.config import CARD, DEFAULT_RULES, MAIN, SECONDARY, Rules
-from brewbooks.operators import accounts, clean, dimensions, facts, monthly, percentiles, quality, reports, trends
+from brewbooks.operators import accounts, clean, dimensions, facts, matching, monthly, percentiles, products, quality, reports, trends
 from brewbooks.operators import payroll as payroll_ops
 from brewbooks.operators import sales as sales_ops
 from brewbooks.sources import export_path, load_export, read_export
@@ -349,3 +349,25 @@ def possible_double_charges(spark: SparkSession, exports_dir: str, rules: Rules
 
 def till_sales_forecast(spark: SparkSession, exports_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return sales_ops.till_sales_forecast(clean_till(spark, exports_dir, rules))
+
+
+def unusual_ledger_amounts(spark: SparkSession, exports_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    return accounts.unusual_ledger_amounts(fact_transactions(spark, exports_dir, rules))
+
+
+# --- money and goods that belong together --------------------------------------------------------
+
+def account_transfer_pairs(spark: SparkSession, exports_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    return matching.account_transfer_pairs(fact_transactions(spark, exports_dir, rules), rules.transfer_category)
+
+
+def deposit_settlement(spark: SparkSession, exports_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    return matching.deposit_settlement(clean_main(spark, exports_dir, rules), clean_till(spark, exports_dir, rules))
+
+
+def sales_with_product_version(spark: SparkSession, exports_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    return products.sales_with_product_version(clean_till(spark, exports_dir, rules))
+
+
+def products_bought_together(spark: SparkSession, exports_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    return products.products_bought_together(clean_till(spark, exports_dir, rules))

@@ -22,6 +22,7 @@ from brewbooks.config import CARD, DEFAULT_RULES, MAIN, SECONDARY, Rules
 from brewbooks.functions import money_sum
 from brewbooks.operators import clean
 from brewbooks.operators.accounts import money_in, money_out
+from brewbooks.operators.sales import joined_spells, trade_spells
 from brewbooks.plans.incremental import MergedTable, MonthlySummaryStore, id_range, ledger_table
 from brewbooks.sources import EXPORTS, Warehouse, typed_export
 
@@ -128,6 +129,29 @@ def stream_till_hourly_revenue(
     )
 
 
+# --- spells of unbroken trade ---------------------------------------------------------------------
+
+def till_rush_sessions(
+    spark: SparkSession, exports_dir: str, location: str | None = None, checkpoint: str | None = None,
+    rules: Rules = DEFAULT_RULES, max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Stream till lines and keep each shop's spells of unbroken trade current; return them once drained.
+
+    Every part of the stored lines has spells of its own, renewed when a batch touches it. Joined, they are
+    the spells of all lines, so a late line may still extend a spell or make two of them one.
+    """
+    location, checkpoint = _run_dirs(spark, "till_rush_sessions", location, checkpoint)
+    sales = MergedTable(
+        spark, location, ["transaction_id"], clean.TILL_ORDER, TILL_SCHEMA, id_range(), clean.finish_till, lambda lines: trade_spells(lines, ["part"])
+    )
+
+    def merge(batch: DataFrame, batch_id: str) -> None:
+        sales.merge(batch_id, clean.typed_till_rows(batch))
+
+    _run(read_export_stream(spark, exports_dir, "till_lines", max_files_per_trigger), merge, checkpoint)
+    return joined_spells(sales.totals())
+
+
 # --- daily cash per account -----------------------------------------------------------------------
 
 LEDGER_STREAMS = {

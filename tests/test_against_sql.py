@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from brewbooks.operators import analytics_sql, clean_sql, facts_sql, monthly_sql, quality_sql, reports_sql
+from brewbooks.operators import analytics_sql, clean_sql, facts_sql, monthly_sql, products_sql, quality_sql, reports_sql
 from brewbooks.plans import jobs, warehouse
 from compare import diff
 
@@ -63,6 +63,9 @@ CASES = {
     "product_attribute_conflicts": (jobs.product_attribute_conflicts, quality_sql.PRODUCT_ATTRIBUTE_CONFLICTS_SQL),
     "employee_attribute_conflicts": (jobs.employee_attribute_conflicts, quality_sql.EMPLOYEE_ATTRIBUTE_CONFLICTS_SQL),
     "same_day_pay_collisions": (jobs.same_day_pay_collisions, quality_sql.SAME_DAY_PAY_COLLISIONS_SQL),
+    "unusual_ledger_amounts": (jobs.unusual_ledger_amounts, quality_sql.UNUSUAL_LEDGER_AMOUNTS_SQL),
+    "sales_with_product_version": (jobs.sales_with_product_version, products_sql.SALES_WITH_PRODUCT_VERSION_SQL),
+    "products_bought_together": (jobs.products_bought_together, products_sql.PRODUCTS_BOUGHT_TOGETHER_SQL),
 }
 
 # Tables with nulls, repeated rows and repeated keys exercise the survivor rules hardest.
@@ -70,6 +73,7 @@ ODD_CASES = (
     "clean_main_ledger", "clean_card_ledger", "clean_till_lines", "clean_payroll", "fact_monthly_summary",
     "shortage_detection", "fact_sales", "fact_payroll", "dim_product", "dim_employee", "raw_duplicate_keys",
     "same_day_pay_collisions", "late_posted_lines", "ledger_balance_breaks", "employee_pay_summary",
+    "unusual_ledger_amounts", "sales_with_product_version", "products_bought_together",
 )
 
 
