@@ -1,4 +1,4 @@
-"""Jobs over a folder of exports: each takes a session and the folder, and returns a DataFrame.
+"""Jobs over a folder of exports, Parquet or CSV: each takes a session and the folder, and returns a DataFrame.
 
 A job reads only the exports it needs, cleans them, and composes the operators into one lazy plan;
 Spark optimizes and runs it when the caller writes or collects the result. Jobs that must store a
@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brewbooks.config import CARD, DEFAULT_RULES, MAIN, SECONDARY, Rules
-from brewbooks.operators import accounts, clean, dimensions, facts, matching, monthly, percentiles, products, quality, reports, trends
+from brewbooks.operators import accounts, clean, dimensions, facts, forecast, matching, monthly, percentiles, products, quality, reports, trends
 from brewbooks.operators import payroll as payroll_ops
 from brewbooks.operators import sales as sales_ops
-from brewbooks.sources import export_path, load_export, read_export
+from brewbooks.sources import load_export, raw_export
 
 
 # --- clean tables -------------------------------------------------------------------------------
@@ -258,7 +258,7 @@ DEDUP_KEYS = {
 def raw_duplicate_keys(spark: SparkSession, exports_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     out = None
     for name, (id_col, date_col) in DEDUP_KEYS.items():
-        part = quality.duplicate_keys(read_export(spark, export_path(exports_dir, name), name), name, id_col, date_col)
+        part = quality.duplicate_keys(raw_export(spark, exports_dir, name), name, id_col, date_col)
         out = part if out is None else out.unionByName(part)
     return out
 
@@ -371,3 +371,9 @@ def sales_with_product_version(spark: SparkSession, exports_dir: str, rules: Rul
 
 def products_bought_together(spark: SparkSession, exports_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return products.products_bought_together(clean_till(spark, exports_dir, rules))
+
+
+# --- months ahead --------------------------------------------------------------------------------
+
+def shortage_forecast(spark: SparkSession, exports_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    return forecast.shortage_forecast(fact_monthly_summary(spark, exports_dir, rules), rules)

@@ -46,15 +46,16 @@ def clean_table(name: str, typed: DataFrame, rules: Rules = DEFAULT_RULES) -> Da
 
 
 def ingest_raw_exports(
-    spark: SparkSession, exports_dir: str, warehouse: Warehouse | None = None, fmt: str = "parquet"
+    spark: SparkSession, exports_dir: str, warehouse: Warehouse | None = None, fmt: str = "parquet", line_breaks: bool = True
 ) -> DataFrame:
     """Store the five exports unchanged as raw tables; one row per source with the rows stored.
 
-    All sources are checked for their required columns before anything is written.
+    All sources are checked for their required columns before anything is written. ``line_breaks`` is as
+    for ``read_export``.
     """
     wh = _warehouse(spark, warehouse)
     wh.create_databases()
-    raws = {name: read_export(spark, export_path(exports_dir, name, fmt), name, fmt) for name in SOURCES}
+    raws = {name: read_export(spark, export_path(exports_dir, name, fmt), name, fmt, line_breaks) for name in SOURCES}
     rows = []
     for name, raw in raws.items():
         rows.append((name, wh.write(raw, "raw", name).count()))
@@ -121,14 +122,14 @@ def view_counts(spark: SparkSession, wh: Warehouse, views: list[str]) -> DataFra
 
 def refresh_warehouse(
     spark: SparkSession, exports_dir: str, warehouse: Warehouse | None = None, rules: Rules = DEFAULT_RULES,
-    fmt: str = "parquet",
+    fmt: str = "parquet", line_breaks: bool = True,
 ) -> DataFrame:
     """Rebuild raw, clean and modelled tables from the exports and publish the report views.
 
     Returns one row per stored table: layer, table name and the rows it holds when read back.
     """
     wh = _warehouse(spark, warehouse)
-    raw = ingest_raw_exports(spark, exports_dir, wh, fmt).collect()
+    raw = ingest_raw_exports(spark, exports_dir, wh, fmt, line_breaks).collect()
     rows = [("raw", r["table_name"], r["row_count"]) for r in raw]
     rows += build_clean_layer(spark, wh, rules)
     rows += build_modelled_layer(spark, wh, rules)

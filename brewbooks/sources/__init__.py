@@ -1,6 +1,6 @@
 """Sources and sinks: export readers and the layered table store."""
 
-from brewbooks.sources.exports import EXPORTS, REQUIRED, MissingColumnError, export_path, load_export, read_export, typed_export
+from brewbooks.sources.exports import EXPORTS, REQUIRED, MissingColumnError, export_path, load_export, raw_export, read_export, typed_export
 from brewbooks.sources.tables import LAYERS, SchemaChangeError, Warehouse
 
 __all__ = [
@@ -12,6 +12,7 @@ __all__ = [
     "Warehouse",
     "export_path",
     "load_export",
+    "raw_export",
     "read_export",
     "typed_export",
 ]

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from brewbooks.sources.tables import matching_paths
+
 
 @dataclass(frozen=True)
 class ExportSpec:
@@ -116,16 +118,23 @@ def export_path(exports_dir: str, name: str, fmt: str = "parquet") -> str:
     return os.path.join(exports_dir, f"{name}.{fmt}")
 
 
-def read_export(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
+def export_format(spark: SparkSession, exports_dir: str, name: str) -> str:
+    """``csv`` if the folder holds the export only in that form, else ``parquet``."""
+    exists = lambda fmt: bool(matching_paths(spark, export_path(exports_dir, name, fmt)))
+    return "csv" if not exists("parquet") and exists("csv") else "parquet"
+
+
+def read_export(spark: SparkSession, path: str, name: str, fmt: str = "parquet", line_breaks: bool = True) -> DataFrame:
     """Read one export as it is, after checking its required columns.
 
     CSV is read with a header and every column as text (no inference pass); types are applied by
-    ``typed_export``.
+    ``typed_export``. Texts may hold line breaks, so a CSV file is read by one task. If none does, say so
+    with ``line_breaks=False``: then a large file is read by many.
     """
     reader = spark.read
     if fmt == "csv":
         # texts may hold quotes and line breaks; an empty field is null, a quoted one an empty text
-        df = reader.csv(path, header=True, inferSchema=False, multiLine=True, quote='"', escape='"', enforceSchema=False)
+        df = reader.csv(path, header=True, inferSchema=False, multiLine=line_breaks, quote='"', escape='"', enforceSchema=False)
     else:
         df = reader.format(fmt).load(path)
     missing = [c for c in REQUIRED[name] if c not in df.columns]
@@ -156,6 +165,14 @@ def typed_export(raw: DataFrame, name: str) -> DataFrame:
     return raw.select(*cols)
 
 
-def load_export(spark: SparkSession, exports_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Typed columns of ``{exports_dir}/{name}.{fmt}``."""
-    return typed_export(read_export(spark, export_path(exports_dir, name, fmt), name, fmt), name)
+def load_export(spark: SparkSession, exports_dir: str, name: str, fmt: str | None = None, line_breaks: bool = True) -> DataFrame:
+    """Typed columns of ``{exports_dir}/{name}.{fmt}``; without ``fmt``, of the form that is there."""
+    fmt = fmt or export_format(spark, exports_dir, name)
+    return typed_export(read_export(spark, export_path(exports_dir, name, fmt), name, fmt, line_breaks), name)
+
+
+def raw_export(spark: SparkSession, exports_dir: str, name: str) -> DataFrame:
+    """An export's rows as supplied. CSV holds nothing but text, so its columns get their declared types."""
+    if export_format(spark, exports_dir, name) == "csv":
+        return load_export(spark, exports_dir, name, "csv")
+    return read_export(spark, export_path(exports_dir, name), name)

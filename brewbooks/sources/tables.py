@@ -3,9 +3,9 @@
 Every write goes to a new folder ``{root}/{prefix}_{layer}.db/{table}/run-<time>-<id>``; only when it is
 complete does the catalog table ``{prefix}_{layer}.{table}`` move there. So readers never see half a
 table, a reader that has begun keeps the files it began with, and two runs at once don't disturb each
-other: the last to finish wins. A session whose catalog doesn't know a table yet finds its newest
-complete folder; one that has read a table before sees another session's write after ``REFRESH TABLE``.
-Earlier folders are kept; delete those that no reader uses any more.
+other: the last to finish wins, for every session. A session whose catalog doesn't know a table yet finds
+that folder by itself; one that has read a table before sees another session's write after ``REFRESH TABLE``.
+Earlier folders are kept: ``replaced_runs`` lists those that you can delete.
 """
 
 from __future__ import annotations
@@ -23,11 +23,14 @@ class SchemaChangeError(ValueError):
     """A write would change the schema of a stored table that must keep it."""
 
 
+def _matching(spark: SparkSession, pattern: str) -> list:
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    return list(path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or [])
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """Existing paths that match a glob pattern, in order; empty if there are none."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
-    return sorted(s.getPath().toString() for s in found or [])
+    return sorted(s.getPath().toString() for s in _matching(spark, pattern))
 
 
 class Warehouse:
@@ -52,10 +55,24 @@ class Warehouse:
         for layer in layers:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database(layer)}")
 
+    def _finished_runs(self, layer: str, table: str) -> list[tuple[int, str]]:
+        """(when finished, folder) of every complete write, in the order in which they finished."""
+        done = _matching(self.spark, f"{self.location(layer, table)}/run-*/_SUCCESS")
+        return sorted((s.getModificationTime(), s.getPath().getParent().toString()) for s in done)
+
     def newest_run(self, layer: str, table: str) -> str | None:
-        """The folder of the last complete write, or None when nothing is stored yet."""
-        done = matching_paths(self.spark, f"{self.location(layer, table)}/run-*/_SUCCESS")
-        return done[-1].rpartition("/")[0] if done else None
+        """The folder of the write that finished last, or None when nothing is stored yet."""
+        runs = self._finished_runs(layer, table)
+        return runs[-1][1] if runs else None
+
+    def replaced_runs(self, layer: str, table: str, hours: float) -> list[str]:
+        """Folders of a table that a later write replaced at least so many hours ago.
+
+        Give it more hours than any reader takes, and delete what it lists. The current folder never is.
+        """
+        runs = self._finished_runs(layer, table)
+        limit = (time.time() - 3600 * hours) * 1000
+        return [folder for (_, folder), (replaced, _) in zip(runs, runs[1:]) if replaced <= limit]
 
     def stored_schema(self, layer: str, table: str) -> T.StructType | None:
         run = self.newest_run(layer, table)
@@ -85,8 +102,9 @@ class Warehouse:
             self.spark.sql(f"DROP TABLE IF EXISTS {name}")
         stored = self.spark.read.format(self.fmt).load(run)
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in stored.schema.fields)
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING {self.fmt} LOCATION '{run}'")
-        self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{run}'")
+        current = self.newest_run(layer, table)  # another write may have finished later
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING {self.fmt} LOCATION '{current}'")
+        self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{current}'")
         self.spark.catalog.refreshTable(name)
         return stored
 
