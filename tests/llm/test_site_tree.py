@@ -28,3 +28,43 @@ def test_repeated_branches_of_a_site_go(spark):
         [(0, "text 0"), *[(i, f"text {i}") for i in range(9)], (20, "Same on every page\ntext 20"), (21, "")]
     )
     assert extract_main_text(pages.limit(0)).count() == 0
+
+
+def test_names_count_only_as_a_whole():
+    assert main_text('<article class="ad-free">story</article>') == "story"
+    assert main_text('<article class="post comment-open">story</article><div class="comment-list">First!</div>') == "story"
+    assert main_text('<article>story<p class="share-price">12 EUR</p><p class="ad-slot">Buy</p></article>') == "story\n12 EUR"
+    # an article can be a comment, but the only one is the page's text
+    assert main_text('<article>story<article class="comment">First!</article></article><article class="promo">Buy</article>') == "story"
+    assert main_text('<main><article class="notice">story</article></main>') == "story"
+
+
+def test_where_the_text_stands_in_a_form_or_a_menu():
+    form = "<form><h1>Title</h1><p>The content of the page.</p></form>"
+    assert main_text(f"<nav>Home</nav>{form}<footer>f</footer>") == "Title\nThe content of the page."
+    assert main_text("<nav>Home<article>never closed menu<aside>more</aside></article>") == "never closed menu"
+    assert main_text("<aside><article>teaser</article></aside><div>the text</div>") == "the text"
+
+
+def _texts(spark, pages):
+    rows = [(i, "http://site.example/p", html) for i, html in enumerate(pages)]
+    found = extract_main_text(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()
+    return [r.text for r in sorted(found)]
+
+
+def test_near_copies_keep_their_story(spark):
+    page = "<nav>Home</nav><article><h1>{0}</h1><section><p>{1}</p></section></article><div>Printed on day {0}</div>"
+    story, own = "One story that the whole site tells again and again.", "Another story that only this page tells, once."
+    assert _texts(spark, [page.format(i, story) for i in range(30)] + [page.format(30, own)]) == [
+        *[f"{i}\n{story}" for i in range(30)], f"30\n{own}"
+    ]
+    # without an article a long block is a story, too
+    plain, long = page.replace("article", "div"), " ".join([story] * 5)
+    assert _texts(spark, [plain.format(i, long) for i in range(30)])[7].startswith(f"7\n{long}")
+
+
+def test_the_tree_alone_finds_menus_and_footers(spark):
+    """Without telling names: a menu that differs on each page, an advert on some pages, and a footer."""
+    page = "<body><div><ul><li><a href=/>{0} home</a><li><a href=/x>{0} news</a></ul></div>{1}<div><h1>Title {0}</h1><p>Story number {0} of this site.</p></div><div>All rights reserved</div></body>"
+    pages = [page.format(i, "<div>Buy now</div>" if i % 2 else "") for i in range(20)]
+    assert _texts(spark, pages) == [f"Title {i}\nStory number {i} of this site." for i in range(20)]
