@@ -30,7 +30,7 @@ class TreeEncoder:
     """Encodes and decodes with `rank_lines`, the content of a file that has a base64 token and its rank
     on each line. `leaf` is the number of characters, and of ids, that are handled without halving."""
 
-    def __init__(self, rank_lines: bytes, leaf: int = 1 << 14):
+    def __init__(self, rank_lines: bytes, leaf: int = 1 << 10):
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_lines.splitlines())}
         self._encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self._lengths = np.zeros(max(ranks.values()) + 1, np.int64)
