@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import io
 import os
-import re
 from collections.abc import Iterator
 from functools import cache
 
@@ -25,16 +24,35 @@ from brewbooks.llm import perfect_hash
 from brewbooks.llm.byte_bpe import read_file
 from brewbooks.llm.files import open_file, open_new
 from brewbooks.llm.scratch import Scratch
+from brewbooks.llm.texts import slices
 
 _MANIFEST = "shard int, payload string, index string, width int, n_docs long, n_ids long"
 _READ_BYTES = 16 << 20
 
 
+_ASCII_SPACES = b" \t\n\v\f\r"
+_SPACES = np.isin(np.arange(256), list(_ASCII_SPACES))
+
+
+def _breaks(data: np.ndarray) -> np.ndarray:
+    """Where white space follows another character in UTF-8 `data`.
+
+    Places after characters that start with a byte which some white space starts with are left out.
+    """
+    before = np.concatenate([np.zeros(3, np.uint8), data])
+    spaces = _SPACES[data]
+    spaces &= ~_SPACES[before[2:-1]]
+    maybe = np.flatnonzero(spaces)
+    third, second = before[maybe], before[maybe + 1]
+    return maybe[(second != 0xC2) & ((third < 0xE1) | (third > 0xE3))]
+
+
 class WordwiseTokenizer:
     """Encodes texts word by word and remembers words, with the ids that the whole text would get.
 
     A byte-level split pattern always breaks before white space that follows other characters, so the
-    pieces between such places are encoded independently of each other.
+    pieces between such places are encoded independently of each other. Arrow finds the distinct pieces of
+    many texts, and only those are looked up or encoded.
     """
 
     def __init__(self, definition: bytes, remember: int = 1_000_000):
@@ -48,33 +66,52 @@ class WordwiseTokenizer:
         self._lengths = np.zeros(max(vocabulary.values()) + 1, np.int64)
         for token, i in vocabulary.items():
             self._lengths[i] = len(token)  # a character of a token stands for a byte
-        self._pieces = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+").findall
-        self._known: dict[str, bytes] = {}
+        self._known: dict[bytes, bytes] = {}
         self._remember = remember
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The texts' ids, `width` bytes each."""
-        pieces = [self._pieces(t) for t in texts]
+    def encode(self, texts: list[str] | pa.Array) -> list[bytes]:
+        """The texts' ids, `width` bytes each; null counts as the empty text."""
+        column = texts if isinstance(texts, pa.Array) else pa.array(texts, pa.string())
+        column = column.cast(pa.large_binary()).fill_null(b"")
+        ends = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
+        data = np.frombuffer(column.buffers()[2] or b"", np.uint8)[ends[0] : ends[-1]]
+        ends = ends - ends[0]
+        cut = np.zeros(len(data) + 1, bool)
+        cut[_breaks(data)] = cut[ends] = True
+        cuts = np.flatnonzero(cut)
+        pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)]).dictionary_encode()
+        words = pieces.dictionary.to_pylist()
         if len(self._known) > self._remember:
             self._known.clear()
-        self._learn(set().union(*pieces) - self._known.keys())
-        return [b"".join(map(self._known.__getitem__, p)) for p in pieces]
-
-    def _learn(self, new: set[str]) -> None:
-        joined = sorted(p for p in new if not p[0].isspace() or "\x1c" <= p[0] <= "\x1f" or p.isspace())
-        self._known |= {p: self._ids(p).tobytes() for p in joined}
-        rest = list(new.difference(joined))
+        self._learn([w for w in words if w not in self._known])
+        # each word's ids stand once in a row; the texts take them from there
+        row = [self._known[w] for w in words]
+        ids = np.frombuffer(b"".join(row), f"<u{self.width}")
+        counts = np.fromiter(map(len, row), np.int64, len(row)) // self.width
+        starts = np.cumsum(counts) - counts
+        order = pieces.indices.to_numpy()
+        stops = np.concatenate([[0], np.cumsum(counts[order])])
+        taken = ids[np.repeat(starts[order] - stops[:-1], counts[order]) + np.arange(stops[-1])].tobytes()
+        at = (stops[np.searchsorted(cuts, ends)] * self.width).tolist()
+        return [taken[a:z] for a, z in zip(at, at[1:], strict=False)]
+
+    def _learn(self, new: list[bytes]) -> None:
+        """Pieces that start with white space and end otherwise are encoded many in a row, the others alone."""
+        alone = [w for w in new if w[0] not in _ASCII_SPACES or w.decode()[-1].isspace()]
+        for word, ids in zip(alone, self._ids(alone), strict=True):
+            self._known[word] = ids.tobytes()
+        rest = [w for w in new if w not in self._known]
         for start in range(0, len(rest), 1000):
             some = rest[start : start + 1000]
-            ids = self._ids("".join(some))
-            ends = np.cumsum([len(p.encode()) for p in some])
+            ids = self._ids([b"".join(some)])[0]
+            ends = np.cumsum(list(map(len, some)))
             cuts = ((np.searchsorted(np.cumsum(self._lengths[ids]), ends) + 1) * self.width).tolist()
             data = ids.tobytes()
-            self._known |= {p: data[a:z] for p, a, z in zip(some, [0, *cuts], cuts, strict=False)}
+            self._known |= {w: data[a:z] for w, a, z in zip(some, [0, *cuts], cuts, strict=False)}
 
-    def _ids(self, text: str) -> np.ndarray:
-        ids = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
-        return np.array(ids, f"<u{self.width}")
+    def _ids(self, texts: list[bytes]) -> list[np.ndarray]:
+        encoded = self._tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)
+        return [np.array(e.ids, f"<u{self.width}") for e in encoded]
 
 
 @cache
@@ -94,9 +131,8 @@ def _write_shard(folder: str, definition: bytes, end_id: int):
         for batch in batches:
             if payload is None:
                 payload, payload_name = open_new(folder, "ids")
-            for start in range(0, len(batch), 256):
-                part = batch.slice(start, 256)
-                encoded = tokenizer.encode(part.column(1).fill_null("").to_pylist())
+            for part in slices([batch], "text", 8 << 20):
+                encoded = tokenizer.encode(part.column("text"))
                 payload.write(b"".join(x + end for x in encoded))
                 sizes.append(np.array([len(x) // tokenizer.width + 1 for x in encoded]))
                 keys.append(_keys(part.column(0)))
