@@ -100,6 +100,13 @@ SELECT store_id, month_key, count(*) AS lines, CAST(sum(transaction_qty) AS BIGI
 FROM sale_lines GROUP BY 1, 2
 """
 
+REVENUE_CUBE_SQL = with_ctes(CLEAN_TILL, SALE_LINES) + f"""
+SELECT month_key, store_id, product_category, grouping(month_key) = 1 AS all_months, grouping(store_id) = 1 AS all_stores,
+       grouping(product_category) = 1 AS all_categories, count(*) AS lines, CAST(sum(transaction_qty) AS BIGINT) AS units,
+       CAST({_REV} AS DECIMAL(18,2)) AS revenue
+FROM sale_lines GROUP BY CUBE (month_key, store_id, product_category)
+"""
+
 DAILY_SALES_SUMMARY_SQL = with_ctes(CLEAN_TILL) + f"""
 SELECT transaction_date AS date, count(*) AS lines, CAST(sum(transaction_qty) AS BIGINT) AS units,
        CAST({_REV} AS DECIMAL(18,2)) AS revenue, count(DISTINCT product_id) AS distinct_products,

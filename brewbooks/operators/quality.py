@@ -161,6 +161,34 @@ def unmapped_card_vendors(card: DataFrame, rules: Rules = DEFAULT_RULES) -> Data
     return g.withColumn("near_rule", _near(F.col("vendor"), names))
 
 
+def vendor_spelling_variants(card: DataFrame) -> DataFrame:
+    """Vendor names that are probably another spelling of a more frequent one.
+
+    Names are compared in lower case with single spaces. Two are alike if at most one character is added, left
+    out or replaced. Each name is set beside the most frequent one that it is alike, of equally frequent ones the first.
+
+    Names that differ by one character become equal, or equal to the other, when one is left out; so the names
+    meet on what is left, and no other pairs are built.
+    """
+    plain = F.trim(F.regexp_replace(F.lower("vendor"), r"\s+", " "))
+    names = card.where("vendor IS NOT NULL").groupBy("vendor").agg(F.count(F.lit(1)).alias("lines"), money_sum("amount").alias("amount"))
+    names = names.withColumn("plain", plain)
+    rank = F.struct((-F.col("lines")).alias("rarity"), F.col("vendor").alias("name"))
+    usual = names.groupBy("plain").agg(F.min(rank).alias("usual"))
+    left = F.transform(
+        F.sequence(F.lit(0), F.length("plain")), lambda i: F.concat(F.substring("plain", F.lit(1), i), F.substring("plain", i + 2, F.length("plain")))
+    )
+    keyed = usual.select("plain", "usual", F.explode(F.array_distinct(F.array_append(left, F.col("plain")))).alias("left"))
+    other = keyed.select(F.col("plain").alias("other"), F.col("usual").alias("other_usual"), "left")
+    alike = keyed.join(other, "left").where(F.levenshtein("plain", "other") <= 1)
+    best = alike.groupBy("plain").agg(F.min("other_usual").alias("best"))
+    return (
+        names.join(best, "plain")
+        .where(F.col("vendor") != F.col("best.name"))
+        .select("vendor", F.col("best.name").alias("usual_vendor"), "lines", (-F.col("best.rarity")).alias("usual_lines"), "amount")
+    )
+
+
 def unlisted_ledger_categories(transactions: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Category texts that get the catch-all key without being the catch-all name, per account."""
     rows = transactions.filter(

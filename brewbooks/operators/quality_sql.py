@@ -116,6 +116,16 @@ SELECT vendor, count(*) AS lines, count(*) FILTER (WHERE type = 'Debit') AS debi
 FROM clean_card WHERE vendor IS NULL OR vendor NOT IN {tuple(_RULE_NAMES)} GROUP BY vendor
 """
 
+VENDOR_SPELLING_VARIANTS_SQL = with_ctes(CLEAN_CARD) + f""",
+names AS (
+  SELECT vendor, trim(regexp_replace(lower(vendor), '\\s+', ' ', 'g')) AS plain, count(*) AS lines, {msum('amount')} AS amount
+  FROM clean_card WHERE vendor IS NOT NULL GROUP BY vendor
+)
+SELECT a.vendor, b.vendor AS usual_vendor, a.lines, b.lines AS usual_lines, a.amount
+FROM names a JOIN names b ON levenshtein(a.plain, b.plain) <= 1
+QUALIFY row_number() OVER (PARTITION BY a.vendor ORDER BY b.lines DESC, b.vendor) = 1 AND a.vendor <> b.vendor
+"""
+
 _CATEGORY_NAMES = (
     "Sales Revenue", "COGS", "Operating Expense", "Payroll", "Marketing", "Utilities", "Supplies & COGS",
     "Internal Transfer", "Other",

@@ -102,6 +102,20 @@ def store_monthly_sales(lines: DataFrame) -> DataFrame:
     )
 
 
+CUBE = ("month_key", "store_id", "product_category")
+
+
+def revenue_cube(lines: DataFrame) -> DataFrame:
+    """Lines, units and revenue for every combination of month, shop and category, and all their subtotals.
+
+    `all_months`, `all_stores` and `all_categories` tell a subtotal from a missing value. Lines are summed
+    once per full combination; the subtotals add up those sums.
+    """
+    sums = lines.groupBy(*CUBE).agg(F.count(F.lit(1)).alias("lines"), F.sum("transaction_qty").alias("units"), _revenue().alias("revenue"))
+    over = [F.grouping(c).cast("boolean").alias(name) for c, name in zip(CUBE, ("all_months", "all_stores", "all_categories"), strict=True)]
+    return sums.cube(*CUBE).agg(*over, F.sum("lines").alias("lines"), F.sum("units").alias("units"), money_sum("revenue").alias("revenue"))
+
+
 def daily_sales_summary(sales: DataFrame) -> DataFrame:
     """Per sale day: lines, units, revenue, products, shops and the first and last sale time."""
     return (

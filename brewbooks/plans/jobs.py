@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brewbooks.config import CARD, DEFAULT_RULES, MAIN, SECONDARY, Rules
-from brewbooks.operators import accounts, clean, dimensions, facts, forecast, matching, monthly, percentiles, products, quality, reports, trends
+from brewbooks.operators import accounts, clean, dimensions, facts, forecast, levels, matching, monthly, percentiles, products, quality, reports, trends
 from brewbooks.operators import payroll as payroll_ops
 from brewbooks.operators import sales as sales_ops
 from brewbooks.sources import load_export, raw_export
@@ -204,6 +204,14 @@ def store_monthly_sales(spark: SparkSession, exports_dir: str, rules: Rules = DE
     return sales_ops.store_monthly_sales(sale_lines(spark, exports_dir, rules))
 
 
+def revenue_cube(spark: SparkSession, exports_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    return sales_ops.revenue_cube(sale_lines(spark, exports_dir, rules))
+
+
+def revenue_change_points(spark: SparkSession, exports_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    return levels.revenue_change_points(clean_till(spark, exports_dir, rules))
+
+
 def daily_sales_summary(spark: SparkSession, exports_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return sales_ops.daily_sales_summary(clean_till(spark, exports_dir, rules))
 
@@ -297,6 +305,10 @@ def unmapped_card_vendors(spark: SparkSession, exports_dir: str, rules: Rules =
     return quality.unmapped_card_vendors(clean_card(spark, exports_dir, rules), rules)
 
 
+def vendor_spelling_variants(spark: SparkSession, exports_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    return quality.vendor_spelling_variants(clean_card(spark, exports_dir, rules))
+
+
 def unlisted_ledger_categories(spark: SparkSession, exports_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return quality.unlisted_ledger_categories(fact_transactions(spark, exports_dir, rules), rules)
 

@@ -45,6 +45,7 @@ CASES = {
     "sales_by_weekday_hour": (jobs.sales_by_weekday_hour, analytics_sql.SALES_BY_WEEKDAY_HOUR_SQL),
     "weekend_weekday_sales": (jobs.weekend_weekday_sales, analytics_sql.WEEKEND_WEEKDAY_SALES_SQL),
     "store_monthly_sales": (jobs.store_monthly_sales, analytics_sql.STORE_MONTHLY_SALES_SQL),
+    "revenue_cube": (jobs.revenue_cube, analytics_sql.REVENUE_CUBE_SQL),
     "daily_sales_summary": (jobs.daily_sales_summary, analytics_sql.DAILY_SALES_SUMMARY_SQL),
     "category_revenue_share": (jobs.category_revenue_share, analytics_sql.CATEGORY_REVENUE_SHARE_SQL),
     "employee_pay_summary": (jobs.employee_pay_summary, analytics_sql.EMPLOYEE_PAY_SUMMARY_SQL),
@@ -59,6 +60,7 @@ CASES = {
     "ledger_balance_breaks": (jobs.ledger_balance_breaks, quality_sql.LEDGER_BALANCE_BREAKS_SQL),
     "late_posted_lines": (jobs.late_posted_lines, quality_sql.LATE_POSTED_LINES_SQL),
     "unmapped_card_vendors": (jobs.unmapped_card_vendors, quality_sql.UNMAPPED_CARD_VENDORS_SQL),
+    "vendor_spelling_variants": (jobs.vendor_spelling_variants, quality_sql.VENDOR_SPELLING_VARIANTS_SQL),
     "unlisted_ledger_categories": (jobs.unlisted_ledger_categories, quality_sql.UNLISTED_LEDGER_CATEGORIES_SQL),
     "product_attribute_conflicts": (jobs.product_attribute_conflicts, quality_sql.PRODUCT_ATTRIBUTE_CONFLICTS_SQL),
     "employee_attribute_conflicts": (jobs.employee_attribute_conflicts, quality_sql.EMPLOYEE_ATTRIBUTE_CONFLICTS_SQL),
@@ -74,6 +76,7 @@ ODD_CASES = (
     "shortage_detection", "fact_sales", "fact_payroll", "dim_product", "dim_employee", "raw_duplicate_keys",
     "same_day_pay_collisions", "late_posted_lines", "ledger_balance_breaks", "employee_pay_summary",
     "unusual_ledger_amounts", "sales_with_product_version", "products_bought_together",
+    "revenue_cube", "vendor_spelling_variants",
 )
 
 
