@@ -21,7 +21,7 @@ def main() -> None:
     refresh.add_argument("exports_dir")
     refresh.add_argument("--warehouse", default=None, help="table root (default: the session's warehouse folder)")
     refresh.add_argument("--format", default="parquet", choices=["parquet", "csv"], help="format of the exports")
-    refresh.add_argument("--no-line-breaks", action="store_true", help="no text in the CSV exports has a line break: read large files in parallel")
+    refresh.add_argument("--no-line-breaks", action="store_true", help="no text in the CSV exports has a line break: skip the pass that looks for one")
     run = sub.add_parser("run", help="print one job's rows")
     run.add_argument("job")
     run.add_argument("exports_dir")
@@ -30,7 +30,7 @@ def main() -> None:
 
     spark = SparkSession.builder.appName("brewbooks").getOrCreate()
     if args.command == "refresh":
-        warehouse.refresh_warehouse(spark, args.exports_dir, Warehouse(spark, args.warehouse), fmt=args.format, line_breaks=not args.no_line_breaks).show(50, truncate=False)
+        warehouse.refresh_warehouse(spark, args.exports_dir, Warehouse(spark, args.warehouse), fmt=args.format, line_breaks=False if args.no_line_breaks else None).show(50, truncate=False)
     else:
         job = getattr(jobs, args.job)(spark, args.exports_dir)
         shown = job.limit(args.rows + 1).collect()

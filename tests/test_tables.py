@@ -30,3 +30,22 @@ def test_single_jobs_take_csv(spark, small_dir, tmp_path):
         assert rows(job(spark, str(tmp_path))) == rows(job(spark, small_dir))
     whole, parts = (load_export(spark, str(tmp_path), "payroll_runs", line_breaks=b) for b in (True, False))
     assert rows(whole) == rows(parts)
+
+
+def test_a_large_csv_file_is_read_by_many_tasks_unless_a_text_has_a_line_break(spark, tmp_path):
+    header = "employee_id,employee_name,role,type,account,pay_date,amount"
+    lines = [f'{i},"Ann ""A"", {i}",,"",Main,2024-01-02,1.50' for i in range(2000)]
+    # made up for the test
+    broken = '7,"two\nlines",Cook,Wage,Main,2024-01-02,2.50'
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        for end, more, names in (("\n", [], "Ann"), ("\r\n", [], "Ann"), ("\n", [broken], "two\nlines")):
+            (tmp_path / "payroll_runs.csv").write_bytes((end.join([header, *lines, *more]) + end).encode())
+            got = load_export(spark, str(tmp_path), "payroll_runs")
+            assert (got.rdd.getNumPartitions() > 1) == (not more)
+            rows = got.collect()
+            assert len(rows) == 2000 + len(more) and sum(r.employee_name.startswith(names) for r in rows) == (len(more) or 2000)
+            assert sorted(rows, key=str) == sorted(load_export(spark, str(tmp_path), "payroll_runs", line_breaks=True).collect(), key=str)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
