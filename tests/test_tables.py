@@ -1,8 +1,10 @@
 """Stored tables: which folder is current, which can go, and CSV exports for single jobs."""
 
 import os
+import threading
 
 from brewbooks.plans import jobs
+from brewbooks.plans.warehouse import ingest_raw_exports
 from brewbooks.sources import EXPORTS, Warehouse, load_export
 
 
@@ -49,3 +51,14 @@ def test_a_large_csv_file_is_read_by_many_tasks_unless_a_text_has_a_line_break(s
             assert sorted(rows, key=str) == sorted(load_export(spark, str(tmp_path), "payroll_runs", line_breaks=True).collect(), key=str)
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_tables_that_do_not_need_each_other_are_written_at_once(spark, small_dir, tmp_path):
+    all_begun = threading.Barrier(5, timeout=60)
+
+    class Waiting(Warehouse):
+        def write(self, *args, **options):
+            all_begun.wait()
+            return super().write(*args, **options)
+
+    assert ingest_raw_exports(spark, small_dir, Waiting(spark, str(tmp_path), "at_once")).count() == 5
