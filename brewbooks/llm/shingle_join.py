@@ -16,12 +16,13 @@ Sets are never paired up before step 3, and equal sets enter it once.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brewbooks.llm.components import connected_components
@@ -205,6 +206,18 @@ def _linked_in_block(percent: int):
     return run
 
 
+@contextmanager
+def _small_batches(spark: SparkSession, rows: int = 1000) -> Iterator[None]:
+    """Sends at most so many rows at once to Python: whole texts and token sets are large, and each task buffers a batch."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, min(rows, int(before)) if int(before) > 0 else rows)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def near_duplicate_classes(
     docs: DataFrame, *, size: int = 5, percent: int = 80, orders: int = 3, block: int = 2048, block_tokens: int = 2_000_000
 ) -> DataFrame:
@@ -216,6 +229,11 @@ def near_duplicate_classes(
     keeps its count, has no component and links with nothing. `block` and `block_tokens` bound the texts
     compared in one task and their shingles: a larger set of candidates is compared by pairs of blocks.
     """
+    with _small_batches(docs.sparkSession):
+        return _classes(docs, size, percent, orders, (block, block_tokens))
+
+
+def _classes(docs: DataFrame, size: int, percent: int, orders: int, bounds: tuple[int, int]) -> DataFrame:
     spark = docs.sparkSession
     scratch = Scratch(spark, "shingle-join")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
@@ -240,7 +258,7 @@ def near_duplicate_classes(
         sets.where("n_shingles > 0").groupBy("same").agg(F.min("doc_id").alias("doc_id"), F.first("tokens").alias("tokens")),
         "distinct",
     )
-    groups = _candidate_groups(distinct, spare, orders, (block, block_tokens), scratch)
+    groups = _candidate_groups(distinct, spare, orders, bounds, scratch)
     pairs = (
         distinct.join(groups, "same")
         .withColumn("own", F.expr("int(pmod(xxhash64(same), blocks))"))

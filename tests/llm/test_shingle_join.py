@@ -1,6 +1,8 @@
 import random
 
-from brewbooks.llm.shingle_join import near_duplicate_classes
+import pyarrow as pa
+
+from brewbooks.llm.shingle_join import _small_batches, near_duplicate_classes
 
 
 def _set(text, size=5):
@@ -46,3 +48,12 @@ def test_classes_equal_brute_force(spark):
         found = near_duplicate_classes(docs, block=block).collect()
         assert sorted((tuple(r) for r in found), key=str) == _brute_force(rows)
     assert near_duplicate_classes(docs.limit(0)).count() == 0
+
+
+def test_texts_go_to_python_in_small_batches(spark):
+    sizes = lambda batches: (pa.RecordBatch.from_pydict({"n": pa.array([len(b)], pa.int64())}) for b in batches)
+    most = lambda: max(r.n for r in spark.range(0, 3000, 1, 1).mapInArrow(sizes, "n long").collect())
+    before = most()
+    with _small_batches(spark):
+        assert most() <= 1000
+    assert most() == before == 3000
