@@ -1,9 +1,10 @@
 """Incremental maintenance: merge export batches into clean tables and keep the monthly summary current.
 
 ``MergedTable`` holds a clean table with one row per key, cut into parts by key (ledger lines by ranges
-of ids, payments by month). A batch rewrites only the parts that it has rows for, together with their
-totals per month or day; all other parts stay as they are, so the work of a batch doesn't grow with the
-history. Reports combine the small totals of all parts.
+of ids, payments by month). Each part is a few slices, one for each batch that brought it rows. A batch adds
+slices with their totals per month or day, and rewrites only older slices that hold one of its keys. So its
+work follows its own rows even if every part has rows of every month; of the history it reads the keys of its
+parts. Reports combine the small totals of all slices.
 
 ``MonthlySummaryStore`` keeps the monthly summary of three such tables. After a batch it rewrites the
 months whose summary changed.
@@ -27,11 +28,14 @@ from brewbooks.sources.tables import matching_paths
 
 Transform = Callable[[DataFrame], DataFrame]
 
+#: A part with so many slices is rewritten as one, so that small batches don't leave ever more files to look through.
+MOST_SLICES = 32
+
 
 class BatchLog:
     """Which batches are applied. A batch counts once its log rows, written last, are there."""
 
-    SCHEMA = "batch_id string, version string, part string"
+    SCHEMA = "batch_id string, version string, part string, slices array<string>"
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -45,8 +49,9 @@ class BatchLog:
     def holds(self, batch_id: str) -> bool:
         return bool(self.read().where(F.col("batch_id") == batch_id).take(1))
 
-    def add(self, batch_id: str, version: str | None = None, parts: Sequence[str] = ()) -> None:
-        rows = [(batch_id, version, part) for part in parts or [None]]
+    def add(self, batch_id: str, version: str | None = None, parts: dict[str, list[str]] | None = None) -> None:
+        """`parts` gives for each part of the batch the versions whose slices it now consists of."""
+        rows = [(batch_id, version, part, slices) for part, slices in (parts or {None: None}).items()]
         self.spark.createDataFrame(rows, self.SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
 
 
@@ -74,44 +79,53 @@ class MergedTable:
         self.log = BatchLog(spark, f"{self.location}/_merged")
         self.empty = finish(spark.createDataFrame([], schema))
 
-    def _current(self) -> DataFrame:
-        """The newest version of each part."""
-        return self.log.read().where("part IS NOT NULL").groupBy("part").agg(F.max("version").alias("version"))
+    def _current(self, log: DataFrame | None = None) -> DataFrame:
+        """The versions whose slices each part consists of. A log row without such a list stands for its own version."""
+        slices = F.max_by(F.coalesce("slices", F.array("version")), "version").alias("slices")
+        return (log or self.log.read()).where("part IS NOT NULL").groupBy("part").agg(slices)
 
-    def _rows(self, versions: dict[str, str]) -> DataFrame:
-        paths = [f"{self.location}/rows/{version}/part={part}" for part, version in versions.items()]
+    def _rows(self, parts: dict[str, list[str]]) -> DataFrame:
+        paths = [f"{self.location}/rows/{version}/part={part}" for part, versions in parts.items() for version in versions]
         return self.spark.read.schema(self.empty.schema).parquet(*paths) if paths else self.empty
 
+    def _slices_with_keys_of(self, typed: DataFrame, parts: dict[str, list[str]]) -> set[tuple[str, str]]:
+        """(version, part) of the slices that hold a key of these rows."""
+        if not parts:
+            return set()
+        folder = F.regexp_extract("_metadata.file_path", "/rows/([^/]+/part=[^/]+)/[^/]+$", 1)
+        stored = self._rows(parts).select(folder.alias("_slice"), *self.keys)
+        keys = typed.select(*[F.col(k).alias(f"_{k}") for k in self.keys])
+        same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in self.keys]
+        return {tuple(r._slice.split("/part=")) for r in stored.join(keys, same, "left_semi").select("_slice").distinct().collect()}
+
     def merge(self, batch_id: str, typed: DataFrame) -> None:
         """Merge a batch of typed rows; one that is merged already changes nothing."""
         parts = [r.part for r in typed.select(self.part.alias("part")).distinct().collect()]
-        again = F.col("batch_id") == batch_id
-        logged = self.log.read().where(again | F.col("part").isin(parts)).groupBy("part")
-        known = logged.agg(F.max("version").alias("version"), F.max(again).alias("merged")).collect()
-        if any(r.merged for r in known):
+        if self.log.holds(batch_id):
             return
         if not parts:
             self.log.add(batch_id)
             return
-        versions = {r.part: r.version for r in known}
-        newest = max((int(v.partition("-")[0]) for v in versions.values()), default=0)
+        known = {r.part: r.slices for r in self._current(self.log.read().where(F.col("part").isin(parts))).collect()}
+        touched = self._slices_with_keys_of(typed, known)
+        old = {p: [v for v in vs if len(vs) >= MOST_SLICES or (v, p) in touched] for p, vs in known.items()}
+        newest = max((int(v.partition("-")[0]) for vs in known.values() for v in vs), default=0)
         version = f"{newest + 1:012d}-{uuid.uuid4().hex[:8]}"
-        stored = self._rows(versions).select(typed.columns)
-        merged = self.finish(keep_first(stored.union(typed), self.keys, self.order))
+        merged = self.finish(keep_first(self._rows(old).select(typed.columns).union(typed), self.keys, self.order))
         folder = f"{self.location}/rows/{version}"
         merged.withColumn("part", self.part).write.partitionBy("part").parquet(folder)
         if self.sum_up:
             written = self.spark.read.schema(self.empty.schema).parquet(folder).withColumn("part", self.part)
             self.sum_up(written).withColumn("version", F.lit(version)).write.parquet(f"{self.location}/totals/{version}")
-        self.log.add(batch_id, version, parts)
+        self.log.add(batch_id, version, {p: [v for v in known.get(p, []) if v not in old[p]] + [version] for p in parts})
 
     def table(self) -> DataFrame:
         """The clean table as of the last merge."""
-        return self._rows({r.part: r.version for r in self._current().collect()})
+        return self._rows({r.part: r.slices for r in self._current().collect()})
 
     def totals(self) -> DataFrame:
-        """The totals of every part; a month or day may have rows in several parts."""
-        current = self._current()
+        """The totals of every slice; a month or day may have rows in several."""
+        current = self._current().select("part", F.explode("slices").alias("version"))
         schema = self.sum_up(self.empty.withColumn("part", self.part)).withColumn("version", F.lit("")).schema
         paths = [f"{self.location}/totals/{r.version}" for r in current.select("version").distinct().collect()]
         stored = self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
@@ -213,7 +227,8 @@ class MonthlySummaryStore:
         return totals.groupBy("month_key").agg(*sums)
 
     def _computed(self) -> DataFrame:
-        flow = monthly.monthly_cash_flow(*map(self._months, ("bank_main", "card_account", "payroll_runs")))
+        with ThreadPoolExecutor(len(self.tables)) as pool:
+            flow = monthly.monthly_cash_flow(*pool.map(self._months, ("bank_main", "card_account", "payroll_runs")))
         return monthly.summary_from_cash_flow(flow, self.rules)
 
     def _refresh_summary(self) -> None:

@@ -143,6 +143,25 @@ def test_a_batch_rewrites_only_the_id_ranges_it_has_rows_for(spark, tmp_path):
     assert files() == after
 
 
+def test_a_batch_leaves_rows_of_its_id_ranges_whose_ids_it_lacks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(incremental, "MOST_SLICES", 3)
+    count = lambda lines: lines.groupBy("part", "date").agg(F.count("*").alias("n"))
+    ledger = incremental.ledger_table(spark, str(tmp_path), totals=count)
+    files = lambda: {r.transaction_id: r.f for r in ledger.table().select("transaction_id", F.input_file_name().alias("f")).collect()}
+    ledger.merge("a", _typed_lines(spark, [(1, "b"), (4, "b")]))
+    ledger.merge("b", _typed_lines(spark, [(2, "b")]))
+    before = files()
+    ledger.merge("c", _typed_lines(spark, [(2, "a"), (3, "b")]))
+    after = files()
+    assert {i for i in before if before[i] == after[i]} == {1, 4}
+    ledger.merge("d", _typed_lines(spark, [(5, "b")]))
+    assert len(set(files().values())) == 3
+    ledger.merge("e", _typed_lines(spark, [(6, "b")]))
+    assert len({f.rpartition("/")[0] for f in files().values()}) == 1
+    assert {r.transaction_id: r.description for r in ledger.table().collect()} == {1: "b", 2: "a", 3: "b", 4: "b", 5: "b", 6: "b"}
+    assert sum(r.n for r in ledger.totals().collect()) == 6
+
+
 def test_a_stopped_merge_changes_nothing_and_damage_is_an_error(spark, tmp_path):
     ledger = incremental.ledger_table(spark, str(tmp_path))
     ledger.merge("a", _typed_lines(spark, [(1, "b")]))
