@@ -16,18 +16,18 @@ Sets are never paired up before step 3, and equal sets enter it once.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brewbooks.llm.components import connected_components
 from brewbooks.llm.scratch import Scratch
 from brewbooks.llm.texts import slices
+from brewbooks.llm.texts import small_batches as _small_batches
 
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xFF51AFD7ED558CCD], np.uint64)
 _OWNER_BITS = 24
@@ -206,18 +206,6 @@ def _linked_in_block(percent: int):
     return run
 
 
-@contextmanager
-def _small_batches(spark: SparkSession, rows: int = 1000) -> Iterator[None]:
-    """Sends at most so many rows at once to Python: whole texts and token sets are large, and each task buffers a batch."""
-    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, min(rows, int(before)) if int(before) > 0 else rows)
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
-
-
 def near_duplicate_classes(
     docs: DataFrame, *, size: int = 5, percent: int = 80, orders: int = 3, block: int = 2048, block_tokens: int = 2_000_000
 ) -> DataFrame:

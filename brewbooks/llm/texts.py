@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 #: Lower-cases A-Z and turns every other ASCII character that is no letter or digit into a space.
 _PLAIN = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
@@ -22,6 +24,18 @@ def plain_words(text: bytes) -> bytes:
     return text.translate(_PLAIN)
 
 
+@contextmanager
+def small_batches(spark: SparkSession, rows: int = 1000) -> Iterator[None]:
+    """Sends at most so many rows at once to Python: whole texts and token sets are large, and each task buffers a batch."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, min(rows, int(before)) if int(before) > 0 else rows)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: str, limit: int, rows: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Consecutive slices of the batches with at most `rows` rows and `limit` bytes in the text `column`.
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from brewbooks.llm import curriculum_mix, queries
 from brewbooks.llm.scratch import Scratch
 from brewbooks.llm.shingle_join import near_duplicate_classes
+from brewbooks.llm.texts import small_batches
 from brewbooks.llm.toxicity import toxicity
 
 
@@ -44,8 +45,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids, with checksums of them and of the decoded text. A null or empty text has no ids; repeated rows stay."""
-    return queries.encoded_documents(docs)
+    """Token ids, with checksums of them and of the decoded text. A null or empty text has no ids; repeated rows stay.
+
+    They are written here, because only then does the size of the batches that go to Python hold for them."""
+    with small_batches(spark):
+        return Scratch(spark, "encoding").table(queries.encoded_documents(docs), "ids")
 
 
 STAGES = [

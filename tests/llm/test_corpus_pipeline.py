@@ -1,6 +1,9 @@
 import hashlib
 
-from corpus_pipeline import STAGES, drop_near_copies, run
+import pyarrow as pa
+
+from brewbooks.llm import queries
+from corpus_pipeline import STAGES, drop_near_copies, encode, run
 
 
 def test_rows_that_share_a_doc_id_are_judged_by_their_own_texts(spark):
@@ -43,3 +46,9 @@ def test_stages_keep_clean_texts_once_and_encode_them(spark, tmp_path):
 
 def test_empty_tables_give_nothing(spark, tmp_path):
     assert run(spark, _folder(spark, tmp_path / "empty", [], [])).count() == 0
+
+
+def test_encoding_sends_texts_to_python_in_small_batches(spark, monkeypatch):
+    sizes = lambda batches: (pa.RecordBatch.from_pydict({"n": pa.array([len(b)], pa.int64())}) for b in batches)
+    monkeypatch.setattr(queries, "encoded_documents", lambda docs: docs.mapInArrow(sizes, "n long"))
+    assert [r.n for r in encode(spark, spark.range(0, 3000, 1, 1), "").collect()] == [1000, 1000, 1000]
